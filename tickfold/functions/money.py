@@ -39,4 +39,4 @@ def round_price(c: Column | str, price_scale: int) -> Column:
 def fixed_decimals(c: Column | str, scale: int) -> Column:
     """Text of a decimal with exactly ``scale`` places (``12.5`` -> ``12.50``)."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(f"decimal(18,{scale})").cast("string")
+    return c.try_cast(f"decimal(18,{scale})").cast("string")

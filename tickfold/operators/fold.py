@@ -286,12 +286,14 @@ def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits,
     # the group key keeps one task per core (and satisfies cogroup's
     # distribution, so it adds no shuffle of its own).
     n = fold_partitions(accounts.sparkSession)
-    grouped_w = (
-        windows.select("_shard", *WINDOW_UNIT_COLUMNS).repartition(n, "ticker", "_shard").groupBy("ticker", "_shard")
-    )
-    grouped_a = (
-        accounts.select("_shard", *ACCOUNT_UNIT_COLUMNS).repartition(n, "ticker", "_shard").groupBy("ticker", "_shard")
-    )
+
+    def grouped(df: DataFrame, cols: tuple[str, ...]):
+        # Fresh column identities: both sides may derive from the same tables.
+        fresh = df.select(*[F.col(c).alias(c) for c in ("_shard", *cols)])
+        return fresh.repartition(n, "ticker", "_shard").groupBy("ticker", "_shard")
+
+    grouped_w = grouped(windows, WINDOW_UNIT_COLUMNS)
+    grouped_a = grouped(accounts, ACCOUNT_UNIT_COLUMNS)
     if mode == "final":
         return grouped_w.cogroup(grouped_a).applyInPandas(_fold_final, FINAL_SCHEMA)
     if mode == "daily":

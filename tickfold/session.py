@@ -27,12 +27,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; in local mode an unset one becomes a fresh scratch folder.
+
+    On a cluster an unset folder is an error: a machine-local folder would not
+    survive the loss of the machine, which is what checkpoints are for.
+    """
     found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return found
+    if found:
+        return found
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        scratch = tempfile.mkdtemp(prefix="tickfold-checkpoints-")
+        spark.sparkContext.setCheckpointDir(scratch)
+        return checkpoint_dir(spark) or scratch
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+    )
 
 
 def work_path(spark: SparkSession, purpose: str) -> str:
