@@ -67,8 +67,11 @@ def registration_rejects(requests: DataFrame) -> DataFrame:
     return check_registrations(requests).where(~F.col("valid")).drop("valid")
 
 
-def fresh_accounts(applied: DataFrame) -> DataFrame:
-    """Zeroed accounts for applied requests: given thresholds and cash, no position."""
+def fresh_accounts(applied: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Zeroed accounts for applied requests: given thresholds and cash, no position.
+
+    Columns named in ``keep`` are carried along after the ten account columns.
+    """
     zero_money = F.lit(0).cast(MONEY_SQL)
     zero = F.lit(0).cast("bigint")
     return applied.select(
@@ -82,6 +85,7 @@ def fresh_accounts(applied: DataFrame) -> DataFrame:
         money("sell").alias("sell"),
         zero.alias("time"),
         zero_money.alias("total_value"),
+        *keep,
     )
 
 

@@ -44,6 +44,8 @@ def account_units(accounts: DataFrame) -> DataFrame:
         zero.alias("n_hold"),
         zero.alias("n_buy"),
         zero.alias("n_sell"),
+        F.lit(fold_mod.ALWAYS_FROM).cast("bigint").alias("from_us"),
+        F.lit(fold_mod.ALWAYS_UNTIL).cast("bigint").alias("until_us"),
     )
 
 

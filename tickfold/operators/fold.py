@@ -34,6 +34,7 @@ from tickfold.session import require_checkpoint_dir
 
 # Action codes inside the fold.
 IDLE_CODE, HOLD_CODE, BUY_CODE, SELL_CODE = 0, 1, 2, 3
+INACTIVE_CODE = -1
 ACTION_NAMES = ("idle", "hold", "buy", "sell")
 
 ACCOUNT_UNIT_COLUMNS = (
@@ -51,8 +52,14 @@ ACCOUNT_UNIT_COLUMNS = (
     "n_hold",
     "n_buy",
     "n_sell",
+    "from_us",
+    "until_us",
 )
 
+# An account steps only the windows with from_us <= window_us < until_us.
+ALWAYS_FROM = -(2**62)
+ALWAYS_UNTIL = 2**62
+
 WINDOW_UNIT_COLUMNS = (
     "ticker",
     "window_us",
@@ -111,17 +118,27 @@ class _State:
         self.counts = np.stack(
             [arr("n_idle"), arr("n_hold"), arr("n_buy"), arr("n_sell")], axis=0
         )
+        self.start = arr("from_us")
+        self.until = arr("until_us")
+        self.bounded = bool((self.start > ALWAYS_FROM).any() or (self.until < ALWAYS_UNTIL).any())
+
+    def step(self, price: int, volume: int, time_new: int, window_us: int = 0) -> np.ndarray:
+        """Apply one window's tick to every active account; return the action codes.
 
-    def step(self, price: int, volume: int, time_new: int) -> np.ndarray:
-        """Apply one window's tick to every account; return the action codes."""
+        Accounts outside their active range get code -1 and do not change.
+        """
         n = self.cash.shape[0]
-        codes = np.zeros(n, dtype=np.int8)
+        if self.bounded:
+            active = (self.start <= window_us) & (window_us < self.until)
+        else:
+            active = np.ones(n, dtype=bool)
+        codes = np.where(active, IDLE_CODE, INACTIVE_CODE).astype(np.int8)
         if volume == 0:
-            self.counts[IDLE_CODE] += 1
+            self.counts[IDLE_CODE] += active
             return codes
         d = price - self.anchor
         ad = np.abs(d)
-        quiet = (ad < self.buy) & (ad < self.sell)
+        quiet = ((ad < self.buy) & (ad < self.sell)) | ~active
         is_buy = ~quiet & (-d > self.buy)
         is_sell = ~quiet & ~is_buy & (d > self.sell)
         if is_buy.any():
@@ -142,7 +159,7 @@ class _State:
         codes[is_buy] = BUY_CODE
         codes[is_sell] = SELL_CODE
         self.counts += np.stack(
-            [quiet, ~quiet & ~signal, is_buy, is_sell], axis=0
+            [quiet & active, ~quiet & ~signal, is_buy, is_sell], axis=0
         ).astype(np.int64)
         return codes
 
@@ -170,10 +187,10 @@ def _fold_final(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=FINAL_COLUMNS)
     w = _sorted_windows(windows)
     state = _State(accounts)
-    for price, volume, time_new in zip(
-        w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy()
+    for price, volume, time_new, window_us in zip(
+        w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy(), w["window_us"].to_numpy()
     ):
-        state.step(int(price), int(volume), int(time_new))
+        state.step(int(price), int(volume), int(time_new), int(window_us))
     out = state.frame(accounts)
     for i, name in enumerate(("n_idle", "n_hold", "n_buy", "n_sell")):
         out[name] = state.counts[i]
@@ -193,8 +210,9 @@ def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ..
     prices = w["price_u"].to_numpy()
     volumes = w["volume"].to_numpy()
     times = w["time_new"].to_numpy()
+    starts = w["window_us"].to_numpy()
     for i in range(n_win):
-        codes[i] = state.step(int(prices[i]), int(volumes[i]), int(times[i]))
+        codes[i] = state.step(int(prices[i]), int(volumes[i]), int(times[i]), int(starts[i]))
         logs["cash_u"][i] = state.cash
         logs["numb_share"][i] = state.shares
         logs["total_value_u"][i] = state.basis
@@ -230,9 +248,10 @@ def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
     state = _State(accounts)
     days = w["day"].to_numpy()
     prices, volumes, times = w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy()
+    starts = w["window_us"].to_numpy()
     frames = []
     for i in range(len(w)):
-        state.step(int(prices[i]), int(volumes[i]), int(times[i]))
+        state.step(int(prices[i]), int(volumes[i]), int(times[i]), int(starts[i]))
         if i == len(w) - 1 or days[i + 1] != days[i]:
             snap = state.frame(accounts)
             snap["day"] = int(days[i])
@@ -367,7 +386,10 @@ def fold(
         if mode != "final":
             outputs.append(_run(state, part, mode, limits, keep).checkpoint(eager=True))
         # Accounts without a window in this pass carry their state unchanged.
-        moved = final.join(state.select("ticker", "user_name", "buy_u", "sell_u"), ["ticker", "user_name"])
+        moved = final.join(
+            state.select("ticker", "user_name", "buy_u", "sell_u", "from_us", "until_us"),
+            ["ticker", "user_name"],
+        )
         untouched = state.join(final.select("ticker", "user_name"), ["ticker", "user_name"], "left_anti")
         state = (
             moved.select(*ACCOUNT_UNIT_COLUMNS)
