@@ -93,11 +93,13 @@ class FoldLimits:
     """Group sizes of the fold.
 
     ``accounts_per_shard`` bounds the accounts a worker steps together;
-    ``log_rows_per_group`` bounds the rows one group emits in log mode.
+    ``log_rows_per_group`` bounds the rows one group emits in log mode;
+    ``rows_per_call`` sizes the buckets of groups handed to one Python call.
     """
 
     accounts_per_shard: int = 1024
     log_rows_per_group: int = 1_000_000
+    rows_per_call: int = 2_000_000
 
 
 class _State:
@@ -122,45 +124,68 @@ class _State:
         self.until = arr("until_us")
         self.bounded = bool((self.start > ALWAYS_FROM).any() or (self.until < ALWAYS_UNTIL).any())
 
-    def step(self, price: int, volume: int, time_new: int, window_us: int = 0) -> np.ndarray:
-        """Apply one window's tick to every active account; return the action codes.
+    def step(self, price: int, volume: int, time_new: int, window_us: int = 0, want_codes: bool = True):
+        """Apply one window's tick to every active account.
 
-        Accounts outside their active range get code -1 and do not change.
+        Returns the action codes when ``want_codes`` (accounts outside their
+        active range get -1 and do not change), else None.
         """
         n = self.cash.shape[0]
-        if self.bounded:
-            active = (self.start <= window_us) & (window_us < self.until)
-        else:
-            active = np.ones(n, dtype=bool)
-        codes = np.where(active, IDLE_CODE, INACTIVE_CODE).astype(np.int8)
+        active = (self.start <= window_us) & (window_us < self.until) if self.bounded else None
         if volume == 0:
-            self.counts[IDLE_CODE] += active
+            if active is None:
+                self.counts[IDLE_CODE] += 1
+            else:
+                self.counts[IDLE_CODE] += active
+            if not want_codes:
+                return None
+            codes = np.zeros(n, dtype=np.int8)
+            if active is not None:
+                codes[~active] = INACTIVE_CODE
             return codes
         d = price - self.anchor
         ad = np.abs(d)
-        quiet = ((ad < self.buy) & (ad < self.sell)) | ~active
-        is_buy = ~quiet & (-d > self.buy)
-        is_sell = ~quiet & ~is_buy & (d > self.sell)
-        if is_buy.any():
+        quiet = (ad < self.buy) & (ad < self.sell)
+        if active is not None:
+            quiet |= ~active
+        loud = ~quiet
+        is_buy = loud & (-d > self.buy)
+        is_sell = loud & ~is_buy & (d > self.sell)
+        any_buy = is_buy.any()
+        any_sell = is_sell.any()
+        if any_buy:
             q = self.cash[is_buy] // price
             cost = q * price
             self.shares[is_buy] += q
             self.basis[is_buy] += cost
             self.cash[is_buy] -= cost
-        if is_sell.any():
+        if any_sell:
             self.profit[is_sell] += self.shares[is_sell] * price - self.basis[is_sell]
             self.cash[is_sell] += self.basis[is_sell]
             self.basis[is_sell] = 0
             self.shares[is_sell] = 0
-        signal = is_buy | is_sell
-        self.anchor[signal] = price
-        self.time[signal] = time_new
-        codes[~quiet] = HOLD_CODE
-        codes[is_buy] = BUY_CODE
-        codes[is_sell] = SELL_CODE
-        self.counts += np.stack(
-            [quiet & active, ~quiet & ~signal, is_buy, is_sell], axis=0
-        ).astype(np.int64)
+        counts = self.counts
+        if active is None:
+            counts[IDLE_CODE] += quiet
+        else:
+            counts[IDLE_CODE] += quiet & active
+        counts[HOLD_CODE] += loud
+        if any_buy or any_sell:
+            signal = is_buy | is_sell
+            self.anchor[signal] = price
+            self.time[signal] = time_new
+            counts[HOLD_CODE] -= signal
+            counts[BUY_CODE] += is_buy
+            counts[SELL_CODE] += is_sell
+        if not want_codes:
+            return None
+        codes = np.where(loud, HOLD_CODE, IDLE_CODE).astype(np.int8)
+        if any_buy:
+            codes[is_buy] = BUY_CODE
+        if any_sell:
+            codes[is_sell] = SELL_CODE
+        if active is not None:
+            codes[~active] = INACTIVE_CODE
         return codes
 
     def frame(self, accounts: pd.DataFrame) -> pd.DataFrame:
@@ -190,7 +215,7 @@ def _fold_final(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
     for price, volume, time_new, window_us in zip(
         w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy(), w["window_us"].to_numpy()
     ):
-        state.step(int(price), int(volume), int(time_new), int(window_us))
+        state.step(int(price), int(volume), int(time_new), int(window_us), want_codes=False)
     out = state.frame(accounts)
     for i, name in enumerate(("n_idle", "n_hold", "n_buy", "n_sell")):
         out[name] = state.counts[i]
@@ -251,7 +276,7 @@ def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
     starts = w["window_us"].to_numpy()
     frames = []
     for i in range(len(w)):
-        state.step(int(prices[i]), int(volumes[i]), int(times[i]), int(starts[i]))
+        state.step(int(prices[i]), int(volumes[i]), int(times[i]), int(starts[i]), want_codes=False)
         if i == len(w) - 1 or days[i + 1] != days[i]:
             snap = state.frame(accounts)
             snap["day"] = int(days[i])
@@ -270,7 +295,7 @@ DAILY_COLUMNS = _names(DAILY_SCHEMA)
 
 def _shard(
     accounts: DataFrame, windows: DataFrame, limits: FoldLimits, log_mode: bool
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Assign each account a shard of its ticker and copy windows to every shard."""
     acc_n = accounts.groupBy("ticker").agg(F.count(F.lit(1)).alias("_accounts"))
     win_n = windows.groupBy("ticker").agg(F.count(F.lit(1)).alias("_windows"))
@@ -281,15 +306,16 @@ def _shard(
     # One row per ticker that has both accounts and windows; no hint, so
     # adaptive execution broadcasts it only when its measured size allows.
     load = acc_n.join(win_n, "ticker").select(
-        "ticker", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards")
+        "ticker", "_accounts", "_windows", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards")
     )
-    sharded_accounts = accounts.join(load, "ticker").withColumn(
+    shards = load.select("ticker", "_shards")
+    sharded_accounts = accounts.join(shards, "ticker").withColumn(
         "_shard", F.pmod(F.xxhash64("user_name"), F.col("_shards")).cast("int")
     )
-    sharded_windows = windows.join(load, "ticker").withColumn(
+    sharded_windows = windows.join(shards, "ticker").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     )
-    return sharded_accounts.drop("_shards"), sharded_windows.drop("_shards")
+    return sharded_accounts.drop("_shards"), sharded_windows.drop("_shards"), load
 
 
 def fold_partitions(spark) -> int:
@@ -298,30 +324,54 @@ def fold_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
+def _per_bucket(fold_one, empty_columns):
+    """Run ``fold_one`` for every (ticker, shard) group inside one bucket's frames."""
+
+    def run(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
+        if accounts.empty or windows.empty:
+            return pd.DataFrame(columns=empty_columns)
+        by_group = dict(iter(windows.groupby(["ticker", "_shard"], sort=False)))
+        outputs = []
+        for key, group in accounts.groupby(["ticker", "_shard"], sort=False):
+            group_windows = by_group.get(key)
+            if group_windows is not None:
+                outputs.append(fold_one(group_windows, group.reset_index(drop=True)))
+        if not outputs:
+            return pd.DataFrame(columns=empty_columns)
+        return pd.concat(outputs, ignore_index=True)
+
+    return run
+
+
 def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits, keep: tuple[int, ...]) -> DataFrame:
-    accounts, windows = _shard(accounts, windows, limits, mode == "log")
-    # The fold is CPU-bound while its input is small in bytes, so adaptive
-    # coalescing would squeeze it into a few tasks.  An explicit repartition on
-    # the group key keeps one task per core (and satisfies cogroup's
-    # distribution, so it adds no shuffle of its own).
-    n = fold_partitions(accounts.sparkSession)
+    accounts, windows, load = _shard(accounts, windows, limits, mode == "log")
+    spark = accounts.sparkSession
+    # Python calls are costly per call, so (ticker, shard) groups travel in
+    # hashed buckets; each call folds all groups of its bucket one by one.
+    # The bucket count keeps a bucket near ``rows_per_call`` input rows and
+    # gives every core work; it comes from the per-ticker load table, one
+    # small aggregate.
+    n = fold_partitions(spark)
+    total = load.agg(F.sum(F.col("_shards") * F.col("_windows") + F.col("_accounts"))).first()[0] or 0
+    buckets = max(n, -(-int(total) // limits.rows_per_call))
+    bucket = F.pmod(F.xxhash64("ticker", "_shard"), F.lit(buckets)).cast("int")
 
     def grouped(df: DataFrame, cols: tuple[str, ...]):
         # Fresh column identities: both sides may derive from the same tables.
-        fresh = df.select(*[F.col(c).alias(c) for c in ("_shard", *cols)])
-        return fresh.repartition(n, "ticker", "_shard").groupBy("ticker", "_shard")
+        fresh = df.select(*[F.col(c).alias(c) for c in ("_shard", *cols)]).withColumn("_bucket", bucket)
+        return fresh.repartition(buckets, "_bucket").groupBy("_bucket")
 
     grouped_w = grouped(windows, WINDOW_UNIT_COLUMNS)
     grouped_a = grouped(accounts, ACCOUNT_UNIT_COLUMNS)
     if mode == "final":
-        return grouped_w.cogroup(grouped_a).applyInPandas(_fold_final, FINAL_SCHEMA)
+        return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(_fold_final, FINAL_COLUMNS), FINAL_SCHEMA)
     if mode == "daily":
-        return grouped_w.cogroup(grouped_a).applyInPandas(_fold_daily, DAILY_SCHEMA)
+        return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(_fold_daily, DAILY_COLUMNS), DAILY_SCHEMA)
 
     def fold_log(w: pd.DataFrame, a: pd.DataFrame) -> pd.DataFrame:
         return _fold_log(w, a, keep)
 
-    return grouped_w.cogroup(grouped_a).applyInPandas(fold_log, LOG_SCHEMA)
+    return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(fold_log, LOG_COLUMNS), LOG_SCHEMA)
 
 
 def window_units(windows: DataFrame) -> DataFrame:
