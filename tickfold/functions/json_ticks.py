@@ -25,6 +25,9 @@ _ARRAY = rf"\[{_ELEMENT},{_ELEMENT},{_ELEMENT},{_ELEMENT}\]"
 
 ARRAY_FORM = f"^{_WS}{_ARRAY}{_WS}$"
 ENVELOPE_FORM = rf"^{_WS}\{{{_WS}{_STRING}{_WS}:{_WS}{_ARRAY}{_WS}\}}{_WS}$"
+# Both forms in one pattern: an optional envelope head, the array, an
+# optional envelope tail.  Whether head and tail pair up is checked apart.
+EITHER_FORM = rf"^{_WS}(\{{{_WS}{_STRING}{_WS}:{_WS})?{_ARRAY}({_WS}\}})?{_WS}$"
 
 _DIGITS = r"^[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -38,6 +41,19 @@ def message_form(value: Column) -> Column:
     )
 
 
+def parse_message(value: Column) -> Column:
+    """The message's four element texts as written, or null when it is no tick message.
+
+    One regular expression covers both forms; the envelope's opening and
+    closing braces must come together.
+    """
+    head = F.regexp_extract(value, EITHER_FORM, 1)
+    tail = F.regexp_extract(value, EITHER_FORM, 6)
+    elements = F.array(*[F.regexp_extract(value, EITHER_FORM, i) for i in range(2, 6)])
+    matched = F.coalesce(value.rlike(EITHER_FORM), F.lit(False)) & ((head == "") == (tail == ""))
+    return F.when(matched, elements)
+
+
 def raw_elements(value: Column, form: Column) -> Column:
     """The four element texts as written (strings keep their quotes)."""
     def element(i: int) -> Column:
@@ -49,9 +65,14 @@ def raw_elements(value: Column, form: Column) -> Column:
 
 
 def element_text(raw: Column) -> Column:
-    """Numbers as written; strings unescaped (``"\\u00e9"`` -> ``é``)."""
+    """Numbers as written; strings unquoted, and unescaped when they hold escapes."""
     unescaped = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0]
-    return F.when(raw.startswith('"'), unescaped).otherwise(raw)
+    unquoted = F.substring(raw, 2, F.greatest(F.length(raw) - 2, F.lit(0)))
+    return (
+        F.when(~raw.startswith('"'), raw)
+        .when(raw.contains("\\"), unescaped)
+        .otherwise(unquoted)
+    )
 
 
 def is_string(raw: Column) -> Column:

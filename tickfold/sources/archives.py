@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickfold.functions import packed_time as pt
 from tickfold.operators.numbering import number_rows
 from tickfold.schemas import MONEY_SQL
+from tickfold.sources.parsing import parse_once
 
 MIN_FIELDS = 6
 
@@ -156,7 +157,7 @@ def checked_archive_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("n_fields") < MIN_FIELDS, F.lit("too few fields")).otherwise(
         F.col("reject_reason")
     )
-    return cast.withColumn("reject_reason", reason)
+    return parse_once(cast.withColumn("reject_reason", reason))
 
 
 def archive_ticks(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tickfold.functions import json_ticks as jt
 from tickfold.functions import packed_time as pt
 from tickfold.functions.money import fixed_decimals
 from tickfold.operators.numbering import number_rows
+from tickfold.sources.parsing import parse_once
 from tickfold.schemas import MONEY_SQL
 
 DECODED_COLUMNS = ("msg_offset", "msg_ts", "trade_date", "ts", "time_new", "ticker", "volume", "price")
@@ -37,8 +38,8 @@ def _reason(value: Column, form: Column, raw: Column, time_new, ticker, volume,
 def check_messages(messages: DataFrame, price_scale: int = 2) -> DataFrame:
     """Every message with its decoded tick columns and a ``reject_reason``."""
     value = F.col("value")
-    staged = messages.withColumn("_form", jt.message_form(value))
-    staged = staged.withColumn("_raw", jt.raw_elements(value, F.col("_form")))
+    staged = messages.withColumn("_raw", jt.parse_message(value))
+    staged = staged.withColumn("_form", F.when(F.col("_raw").isNotNull(), F.lit("tick")))
     raw = F.col("_raw")
     time_text = jt.element_text(raw[0])
     volume_text = jt.element_text(raw[2])
@@ -59,9 +60,10 @@ def check_messages(messages: DataFrame, price_scale: int = 2) -> DataFrame:
     )
     staged = staged.withColumn("reject_reason", reason)
     trade_date = pt.utc_date("msg_ts")
-    return staged.withColumns(
+    checked = staged.withColumns(
         {"trade_date": trade_date, "ts": pt.timestamp_on(trade_date, F.col("time_new"))}
     ).drop("_form", "_raw", "_price_raw")
+    return parse_once(checked)
 
 
 def decode_tick_messages(messages: DataFrame, price_scale: int = 2) -> DataFrame:
