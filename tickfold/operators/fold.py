@@ -12,8 +12,8 @@ that, so the work is a fold.  Parallelism comes from accounts:
    ticker has at most ``86400 / interval`` windows per trading day, a bound
    that does not grow with the data; long histories are folded in passes of
    ``days_per_pass`` days, the state checkpointed between passes.
-3. ``cogroup(...).applyInPandas`` hands one shard's accounts and its ticker's
-   windows to a Python worker as Arrow batches.  The worker steps all of the
+3. ``cogroup(...).applyInArrow`` hands buckets of shards with their tickers'
+   windows to a Python worker as Arrow tables.  The worker steps all of the
    shard's accounts at once per window with numpy, on BIGINT ten-thousandths,
    so money stays exact.
 
@@ -27,6 +27,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,49 +190,45 @@ class _State:
             codes[~active] = INACTIVE_CODE
         return codes
 
-    def frame(self, accounts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "ticker": accounts["ticker"].to_numpy(),
-                "user_name": accounts["user_name"].to_numpy(),
-                "cash_u": self.cash,
-                "numb_share": self.shares,
-                "total_value_u": self.basis,
-                "profit_u": self.profit,
-                "previous_price_u": self.anchor,
-                "time": self.time,
-            }
-        )
+    def columns(self, accounts: pd.DataFrame) -> dict[str, pa.Array]:
+        """Key and state columns of the shard's accounts as Arrow arrays."""
+        return {
+            "ticker": pa.array(accounts["ticker"].to_numpy(dtype=object), type=pa.string()),
+            "user_name": pa.array(accounts["user_name"].to_numpy(dtype=object), type=pa.string()),
+            "cash_u": pa.array(self.cash),
+            "numb_share": pa.array(self.shares),
+            "total_value_u": pa.array(self.basis),
+            "profit_u": pa.array(self.profit),
+            "previous_price_u": pa.array(self.anchor),
+            "time": pa.array(self.time),
+        }
 
 
 def _sorted_windows(windows: pd.DataFrame) -> pd.DataFrame:
     return windows.sort_values("window_us", kind="stable").reset_index(drop=True)
 
 
-def _fold_final(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
-    if accounts.empty:
-        return pd.DataFrame(columns=FINAL_COLUMNS)
+def _fold_final(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
     w = _sorted_windows(windows)
     state = _State(accounts)
     for price, volume, time_new, window_us in zip(
         w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy(), w["window_us"].to_numpy()
     ):
         state.step(int(price), int(volume), int(time_new), int(window_us), want_codes=False)
-    out = state.frame(accounts)
+    cols = state.columns(accounts)
     for i, name in enumerate(("n_idle", "n_hold", "n_buy", "n_sell")):
-        out[name] = state.counts[i]
-    return out
+        cols[name] = pa.array(state.counts[i])
+    return pa.table(cols)
 
 
-def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ...]) -> pd.DataFrame:
-    if accounts.empty or windows.empty:
-        return pd.DataFrame(columns=LOG_COLUMNS)
+def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ...]) -> pa.Table:
     w = _sorted_windows(windows)
     state = _State(accounts)
     steps_before = state.counts.sum(axis=0)
     n_acc, n_win = len(accounts), len(w)
     shape = (n_win, n_acc)
-    logs = {k: np.empty(shape, dtype=np.int64) for k in ("cash_u", "numb_share", "total_value_u", "profit_u", "previous_price_u", "time")}
+    names = ("cash_u", "numb_share", "total_value_u", "profit_u", "previous_price_u", "time")
+    logs = {k: np.empty(shape, dtype=np.int64) for k in names}
     codes = np.empty(shape, dtype=np.int8)
     prices = w["price_u"].to_numpy()
     volumes = w["volume"].to_numpy()
@@ -244,44 +242,43 @@ def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ..
         logs["profit_u"][i] = state.profit
         logs["previous_price_u"][i] = state.anchor
         logs["time"][i] = state.time
-    mask = np.isin(codes, np.array(keep, dtype=np.int8)).ravel()
+    flat_codes = codes.ravel()
+    mask = np.isin(flat_codes, np.array(keep, dtype=np.int8))
     win_idx = np.repeat(np.arange(n_win), n_acc)[mask]
-    acc_idx = np.tile(np.arange(n_acc), n_win)[mask]
-    out = pd.DataFrame(
-        {
-            "ticker": accounts["ticker"].to_numpy()[acc_idx],
-            "user_name": accounts["user_name"].to_numpy()[acc_idx],
-            "step": steps_before[acc_idx] + win_idx + 1,
-            "window_us": w["window_us"].to_numpy()[win_idx],
-            "ts_us": w["ts_us"].to_numpy()[win_idx],
-            "day": w["day"].to_numpy()[win_idx],
-            "time_new": times[win_idx],
-            "volume": volumes[win_idx],
-            "price_u": prices[win_idx],
-            "action": np.array(ACTION_NAMES, dtype=object)[codes.ravel()[mask]],
-        }
-    )
-    for k, v in logs.items():
-        out[k] = v.ravel()[mask]
-    return out[list(LOG_COLUMNS)]
-
-
-def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
-    if accounts.empty or windows.empty:
-        return pd.DataFrame(columns=DAILY_COLUMNS)
+    acc_idx = pa.array(np.tile(np.arange(n_acc), n_win)[mask])
+    users = pa.array(accounts["user_name"].to_numpy(dtype=object), type=pa.string())
+    tickers = pa.array(accounts["ticker"].to_numpy(dtype=object), type=pa.string())
+    cols = {
+        "ticker": pc.take(tickers, acc_idx),
+        "user_name": pc.take(users, acc_idx),
+        "step": pa.array(steps_before[acc_idx.to_numpy()] + win_idx + 1),
+        "window_us": pa.array(starts[win_idx]),
+        "ts_us": pa.array(w["ts_us"].to_numpy()[win_idx]),
+        "day": pa.array(w["day"].to_numpy()[win_idx].astype(np.int32)),
+        "time_new": pa.array(times[win_idx]),
+        "volume": pa.array(volumes[win_idx]),
+        "price_u": pa.array(prices[win_idx]),
+        "action": pc.take(pa.array(ACTION_NAMES), pa.array(flat_codes[mask].astype(np.int64))),
+    }
+    for k in names:
+        cols[k] = pa.array(logs[k].ravel()[mask])
+    return pa.table(cols)
+
+
+def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
     w = _sorted_windows(windows)
     state = _State(accounts)
     days = w["day"].to_numpy()
     prices, volumes, times = w["price_u"].to_numpy(), w["volume"].to_numpy(), w["time_new"].to_numpy()
     starts = w["window_us"].to_numpy()
-    frames = []
+    tables = []
     for i in range(len(w)):
         state.step(int(prices[i]), int(volumes[i]), int(times[i]), int(starts[i]), want_codes=False)
         if i == len(w) - 1 or days[i + 1] != days[i]:
-            snap = state.frame(accounts)
-            snap["day"] = int(days[i])
-            frames.append(snap)
-    return pd.concat(frames, ignore_index=True)[list(DAILY_COLUMNS)]
+            cols = state.columns(accounts)
+            cols["day"] = pa.array(np.full(len(accounts), int(days[i]), dtype=np.int32))
+            tables.append(pa.table(cols))
+    return pa.concat_tables(tables).select(list(DAILY_COLUMNS))
 
 
 def _names(schema: str) -> tuple[str, ...]:
@@ -324,25 +321,37 @@ def fold_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def _per_bucket(fold_one, empty_columns):
-    """Run ``fold_one`` for every (ticker, shard) group inside one bucket's frames."""
+def _per_bucket(fold_one, schema: str):
+    """Run ``fold_one`` for every (ticker, shard) group inside one bucket's tables.
+
+    Inputs arrive as Arrow tables and results leave as Arrow tables, so the
+    many output rows of a per-step log never become Python objects.
+    """
+    empty = _empty_table(schema)
 
-    def run(windows: pd.DataFrame, accounts: pd.DataFrame) -> pd.DataFrame:
-        if accounts.empty or windows.empty:
-            return pd.DataFrame(columns=empty_columns)
-        by_group = dict(iter(windows.groupby(["ticker", "_shard"], sort=False)))
+    def run(windows: pa.Table, accounts: pa.Table) -> pa.Table:
+        if accounts.num_rows == 0 or windows.num_rows == 0:
+            return empty
+        wp, ap = windows.to_pandas(), accounts.to_pandas()
+        by_group = dict(iter(wp.groupby(["ticker", "_shard"], sort=False)))
         outputs = []
-        for key, group in accounts.groupby(["ticker", "_shard"], sort=False):
+        for key, group in ap.groupby(["ticker", "_shard"], sort=False):
             group_windows = by_group.get(key)
             if group_windows is not None:
-                outputs.append(fold_one(group_windows, group.reset_index(drop=True)))
+                outputs.append(fold_one(group_windows, group.reset_index(drop=True)).cast(empty.schema))
         if not outputs:
-            return pd.DataFrame(columns=empty_columns)
-        return pd.concat(outputs, ignore_index=True)
+            return empty
+        return pa.concat_tables(outputs)
 
     return run
 
 
+def _empty_table(schema: str) -> pa.Table:
+    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
+    fields = [part.strip().split(" ") for part in schema.split(",")]
+    return pa.table({name: pa.array([], type=types[kind]) for name, kind in fields})
+
+
 def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits, keep: tuple[int, ...]) -> DataFrame:
     accounts, windows, load = _shard(accounts, windows, limits, mode == "log")
     spark = accounts.sparkSession
@@ -364,14 +373,14 @@ def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits,
     grouped_w = grouped(windows, WINDOW_UNIT_COLUMNS)
     grouped_a = grouped(accounts, ACCOUNT_UNIT_COLUMNS)
     if mode == "final":
-        return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(_fold_final, FINAL_COLUMNS), FINAL_SCHEMA)
+        return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(_fold_final, FINAL_SCHEMA), FINAL_SCHEMA)
     if mode == "daily":
-        return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(_fold_daily, DAILY_COLUMNS), DAILY_SCHEMA)
+        return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(_fold_daily, DAILY_SCHEMA), DAILY_SCHEMA)
 
-    def fold_log(w: pd.DataFrame, a: pd.DataFrame) -> pd.DataFrame:
+    def fold_log(w: pd.DataFrame, a: pd.DataFrame) -> pa.Table:
         return _fold_log(w, a, keep)
 
-    return grouped_w.cogroup(grouped_a).applyInPandas(_per_bucket(fold_log, LOG_COLUMNS), LOG_SCHEMA)
+    return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(fold_log, LOG_SCHEMA), LOG_SCHEMA)
 
 
 def window_units(windows: DataFrame) -> DataFrame:
