@@ -137,13 +137,13 @@ def trade_log(
         F.date_from_unix_date("day").alias("trade_date"),
         "time_new",
         "volume",
-        from_units("price_u").alias("price"),
+        "price",
         "action",
-        from_units("cash_u").alias("cash"),
+        "cash",
         "numb_share",
-        from_units("total_value_u").alias("total_value"),
-        from_units("profit_u").alias("profit"),
-        from_units("previous_price_u").alias("previous_price"),
+        "total_value",
+        "profit",
+        "previous_price",
         "time",
     )
 

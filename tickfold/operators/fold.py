@@ -80,8 +80,9 @@ FINAL_SCHEMA = (
 
 LOG_SCHEMA = (
     "ticker string, user_name string, step bigint, window_us bigint, ts_us bigint, day int, "
-    "time_new bigint, volume bigint, price_u bigint, action string, cash_u bigint, "
-    "numb_share bigint, total_value_u bigint, profit_u bigint, previous_price_u bigint, time bigint"
+    "time_new bigint, volume bigint, price decimal(18,4), action string, cash decimal(18,4), "
+    "numb_share bigint, total_value decimal(18,4), profit decimal(18,4), previous_price decimal(18,4), "
+    "time bigint"
 )
 
 DAILY_SCHEMA = (
@@ -221,6 +222,18 @@ def _fold_final(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
     return pa.table(cols)
 
 
+def money_array(units: np.ndarray) -> pa.Array:
+    """BIGINT ten-thousandths as an Arrow DECIMAL(18,4) array, without arithmetic.
+
+    A decimal128 value is its unscaled integer in 16 little-endian bytes: the
+    int64 itself, then its sign extension.
+    """
+    words = np.empty((len(units), 2), dtype=np.int64)
+    words[:, 0] = units
+    words[:, 1] = units >> 63
+    return pa.Array.from_buffers(pa.decimal128(18, 4), len(units), [None, pa.py_buffer(words)])
+
+
 def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ...]) -> pa.Table:
     w = _sorted_windows(windows)
     state = _State(accounts)
@@ -257,11 +270,12 @@ def _fold_log(windows: pd.DataFrame, accounts: pd.DataFrame, keep: tuple[int, ..
         "day": pa.array(w["day"].to_numpy()[win_idx].astype(np.int32)),
         "time_new": pa.array(times[win_idx]),
         "volume": pa.array(volumes[win_idx]),
-        "price_u": pa.array(prices[win_idx]),
+        "price": money_array(prices[win_idx]),
         "action": pc.take(pa.array(ACTION_NAMES), pa.array(flat_codes[mask].astype(np.int64))),
     }
     for k in names:
-        cols[k] = pa.array(logs[k].ravel()[mask])
+        values = logs[k].ravel()[mask]
+        cols[k.removesuffix("_u")] = money_array(values) if k.endswith("_u") else pa.array(values)
     return pa.table(cols)
 
 
@@ -282,7 +296,7 @@ def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
 
 
 def _names(schema: str) -> tuple[str, ...]:
-    return tuple(part.strip().split(" ")[0] for part in schema.split(","))
+    return tuple(part.strip().split(" ")[0] for part in schema.replace("(18,4)", "").split(","))
 
 
 FINAL_COLUMNS = _names(FINAL_SCHEMA)
@@ -347,8 +361,9 @@ def _per_bucket(fold_one, schema: str):
 
 
 def _empty_table(schema: str) -> pa.Table:
-    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
-    fields = [part.strip().split(" ") for part in schema.split(",")]
+    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "decimal(18,4)": pa.decimal128(18, 4)}
+    fields = [part.strip().split(" ") for part in schema.replace("(18,4)", "(18;4)").split(",")]
+    fields = [(name, kind.replace(";", ",")) for name, kind in fields]
     return pa.table({name: pa.array([], type=types[kind]) for name, kind in fields})
 
 
