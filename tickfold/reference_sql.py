@@ -16,6 +16,19 @@ SQL_FILES = {
     "load_tick_files": "operators/load_tick_files.sql",
     "conflate_ticks": "operators/conflate_ticks.sql",
     "strategy_backtest": "operators/strategy_backtest.sql",
+    "scan_accounts": "operators/scan_accounts.sql",
+    "registration_outcomes": "operators/registration_outcomes.sql",
+    "register_accounts": "operators/register_accounts.sql",
+    "directory_after_registration": "operators/directory_after_registration.sql",
+    "lookup_tickers": "operators/lookup_tickers.sql",
+    "resolve_accounts": "operators/resolve_accounts.sql",
+    "duplicate_users": "operators/duplicate_users.sql",
+    "stale_accounts": "operators/stale_accounts.sql",
+    "directory_gaps": "operators/directory_gaps.sql",
+    "validate_accounts": "operators/validate_accounts.sql",
+    "history_latest": "operators/history_latest.sql",
+    "ticker_trade_counts": "operators/ticker_trade_counts.sql",
+    "decode_tick_times": "operators/decode_tick_times.sql",
 }
 
 
