@@ -97,12 +97,12 @@ class FoldLimits:
 
     ``accounts_per_shard`` bounds the accounts a worker steps together;
     ``log_rows_per_group`` bounds the rows one group emits in log mode;
-    ``rows_per_call`` sizes the buckets of groups handed to one Python call.
+    ``groups_per_call`` sizes the buckets of groups handed to one Python call.
     """
 
     accounts_per_shard: int = 1024
     log_rows_per_group: int = 1_000_000
-    rows_per_call: int = 2_000_000
+    groups_per_call: int = 64
 
 
 class _State:
@@ -192,16 +192,20 @@ class _State:
         return codes
 
     def columns(self, accounts: pd.DataFrame) -> dict[str, pa.Array]:
-        """Key and state columns of the shard's accounts as Arrow arrays."""
+        """Key and state columns of the shard's accounts as Arrow arrays.
+
+        The state is copied: Arrow would otherwise share the numpy buffers
+        that later steps keep changing.
+        """
         return {
             "ticker": pa.array(accounts["ticker"].to_numpy(dtype=object), type=pa.string()),
             "user_name": pa.array(accounts["user_name"].to_numpy(dtype=object), type=pa.string()),
-            "cash_u": pa.array(self.cash),
-            "numb_share": pa.array(self.shares),
-            "total_value_u": pa.array(self.basis),
-            "profit_u": pa.array(self.profit),
-            "previous_price_u": pa.array(self.anchor),
-            "time": pa.array(self.time),
+            "cash_u": pa.array(self.cash.copy()),
+            "numb_share": pa.array(self.shares.copy()),
+            "total_value_u": pa.array(self.basis.copy()),
+            "profit_u": pa.array(self.profit.copy()),
+            "previous_price_u": pa.array(self.anchor.copy()),
+            "time": pa.array(self.time.copy()),
         }
 
 
@@ -307,18 +311,23 @@ DAILY_COLUMNS = _names(DAILY_SCHEMA)
 def _shard(
     accounts: DataFrame, windows: DataFrame, limits: FoldLimits, log_mode: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Assign each account a shard of its ticker and copy windows to every shard."""
+    """Assign each account a shard of its ticker and copy windows to every shard.
+
+    Shard sizes follow from account counts alone, except in log mode, where a
+    group's output is accounts times windows and the window count of the
+    ticker caps the accounts per shard.  Outside log mode the windows are
+    therefore read once, by the fold itself.
+    """
     acc_n = accounts.groupBy("ticker").agg(F.count(F.lit(1)).alias("_accounts"))
-    win_n = windows.groupBy("ticker").agg(F.count(F.lit(1)).alias("_windows"))
     per_shard = F.lit(limits.accounts_per_shard)
     if log_mode:
+        win_n = windows.groupBy("ticker").agg(F.count(F.lit(1)).alias("_windows"))
         fit = F.greatest(F.lit(1), F.floor(F.lit(limits.log_rows_per_group) / F.col("_windows")))
         per_shard = F.least(per_shard, fit)
-    # One row per ticker that has both accounts and windows; no hint, so
-    # adaptive execution broadcasts it only when its measured size allows.
-    load = acc_n.join(win_n, "ticker").select(
-        "ticker", "_accounts", "_windows", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards")
-    )
+        acc_n = acc_n.join(win_n, "ticker")
+    # One row per ticker; no hint, so adaptive execution broadcasts it only
+    # when its measured size allows.
+    load = acc_n.select("ticker", "_accounts", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards"))
     shards = load.select("ticker", "_shards")
     sharded_accounts = accounts.join(shards, "ticker").withColumn(
         "_shard", F.pmod(F.xxhash64("user_name"), F.col("_shards")).cast("int")
@@ -372,12 +381,12 @@ def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits,
     spark = accounts.sparkSession
     # Python calls are costly per call, so (ticker, shard) groups travel in
     # hashed buckets; each call folds all groups of its bucket one by one.
-    # The bucket count keeps a bucket near ``rows_per_call`` input rows and
+    # The bucket count keeps a bucket near ``groups_per_call`` groups and
     # gives every core work; it comes from the per-ticker load table, one
     # small aggregate.
     n = fold_partitions(spark)
-    total = load.agg(F.sum(F.col("_shards") * F.col("_windows") + F.col("_accounts"))).first()[0] or 0
-    buckets = max(n, -(-int(total) // limits.rows_per_call))
+    groups = load.agg(F.sum("_shards")).first()[0] or 0
+    buckets = max(n, -(-int(groups) // limits.groups_per_call))
     bucket = F.pmod(F.xxhash64("ticker", "_shard"), F.lit(buckets)).cast("int")
 
     def grouped(df: DataFrame, cols: tuple[str, ...]):
