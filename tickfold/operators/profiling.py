@@ -85,13 +85,17 @@ def batch_load_profile(
     )
 
 
-def ticker_account_load(accounts: DataFrame, windows: DataFrame) -> DataFrame:
+def ticker_account_load(accounts: DataFrame, windows: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Accounts, windows and strategy steps per ticker, and each ticker's share of steps.
 
-    ``windows`` are conflated ticks (one row per ticker and window).
+    ``windows`` are conflated ticks (one row per ticker and window); tickers
+    of ``valid`` ticks whose prices all round to 0 appear with 0 windows.
     """
     acc = accounts.groupBy("ticker").agg(F.count(F.lit(1)).alias("accounts"))
     win = windows.groupBy("ticker").agg(F.count(F.lit(1)).alias("windows"))
+    if valid is not None:
+        traded = valid.select("ticker").distinct()
+        win = win.join(traded, "ticker", "full")
     zero = F.lit(0).cast("bigint")
     load = acc.join(win, "ticker", "full").select(
         "ticker",

@@ -213,8 +213,9 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_account_load(spark: SparkSession, root: str) -> DataFrame:
-    windows = tick_ops.conflate_ticks(_valid(spark, root), INTERVAL, PRICE_SCALE)
-    return prof.ticker_account_load(_accounts(spark, root), windows)
+    valid = _valid(spark, root)
+    windows = tick_ops.conflate_ticks(valid, INTERVAL, PRICE_SCALE)
+    return prof.ticker_account_load(_accounts(spark, root), windows, valid)
 
 
 def message_backtest(spark: SparkSession, root: str) -> DataFrame:
