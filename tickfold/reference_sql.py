@@ -29,6 +29,10 @@ SQL_FILES = {
     "history_latest": "operators/history_latest.sql",
     "ticker_trade_counts": "operators/ticker_trade_counts.sql",
     "decode_tick_times": "operators/decode_tick_times.sql",
+    "one_tick_per_ticker": "operators/one_tick_per_ticker.sql",
+    "join_accounts_ticks": "operators/join_accounts_ticks.sql",
+    "trade_signals": "operators/trade_signals.sql",
+    "strategy_step": "operators/strategy_step.sql",
 }
 
 
