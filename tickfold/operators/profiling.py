@@ -30,24 +30,42 @@ def tick_reject_counts(ticks: DataFrame, taq_lines: DataFrame, messages: DataFra
     return t.unionByName(a).unionByName(m)
 
 
-def late_ticks(messages: DataFrame, min_lateness_seconds: float = 1.0, price_scale: int = 2) -> DataFrame:
+def late_ticks(
+    messages: DataFrame,
+    min_lateness_seconds: float = 1.0,
+    price_scale: int = 2,
+    offsets_per_block: int = 100_000,
+) -> DataFrame:
     """Valid ticks whose ts lies behind an earlier valid tick of the same topic partition.
 
     Lateness is the latest ts among earlier valid ticks of the partition (by
     offset) minus the tick's own ts; rows with lateness >= the threshold.
+
+    The running maximum is split so that no task holds a whole topic
+    partition: offsets fall into blocks of ``offsets_per_block``; a window
+    inside each block gives the maximum so far within it, and a window over
+    the small table of block maxima gives the maximum of all earlier blocks.
     """
     decoded = decode_tick_messages(messages, price_scale).join(
         messages.select("msg_offset", "msg_partition"), "msg_offset"
     )
-    before = (
-        Window.partitionBy("msg_partition")
-        .orderBy("msg_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    keyed = decoded.withColumn("_us", F.unix_micros("ts")).withColumn(
+        "_block", F.floor(F.col("msg_offset") / F.lit(offsets_per_block)).cast("bigint")
+    )
+    within = Window.partitionBy("msg_partition", "_block").orderBy("msg_offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    keyed = keyed.withColumn("_in_block", F.max("_us").over(within))
+    blocks = keyed.groupBy("msg_partition", "_block").agg(F.max("_us").alias("_block_max"))
+    earlier = Window.partitionBy("msg_partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max("_block_max").over(earlier)).select(
+        "msg_partition", "_block", "_before"
     )
-    with_lag = decoded.withColumn("_seen", F.max(F.unix_micros("ts")).over(before))
-    lateness = F.col("_seen") - F.unix_micros("ts")
+    seen = F.greatest(F.col("_in_block"), F.col("_before"))
+    joined = keyed.join(blocks, ["msg_partition", "_block"])
+    lateness = seen - F.col("_us")
     threshold = int(round(min_lateness_seconds * 1_000_000))
-    return with_lag.where(lateness >= threshold).select(
+    return joined.where(lateness >= threshold).select(
         "msg_offset", "msg_partition", "ticker", "ts", "msg_ts", lateness.alias("lateness_us")
     )
 
