@@ -12,6 +12,7 @@ REQ_DDL = (
 
 
 def _requests(spark):
+    # Made-up sign-up requests: a resubmission, missing and negative fields, a padded ticker.
     t = dt.datetime(2026, 3, 1, 18, 0)
     rows = [
         (1, t, "USER003", "AAA", 0.25, 0.50, 1000.0),
