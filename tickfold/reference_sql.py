@@ -33,6 +33,19 @@ SQL_FILES = {
     "join_accounts_ticks": "operators/join_accounts_ticks.sql",
     "trade_signals": "operators/trade_signals.sql",
     "strategy_step": "operators/strategy_step.sql",
+    "mask_quiet_volume": "operators/mask_quiet_volume.sql",
+    "route_idle": "operators/route_idle.sql",
+    "route_active": "operators/route_active.sql",
+    "project_account_state": "operators/project_account_state.sql",
+    "unchanged_accounts": "operators/unchanged_accounts.sql",
+    "round_prices": "operators/round_prices.sql",
+    "account_snapshot": "operators/account_snapshot.sql",
+    "one_metric_series": "operators/one_metric_series.sql",
+    "ticker_account_load": "operators/ticker_account_load.sql",
+    "scan_trade_archives": "sources/scan_trade_archives.sql",
+    "drop_short_records": "sources/drop_short_records.sql",
+    "project_tick_fields": "sources/project_tick_fields.sql",
+    "drop_trailer_rows": "sources/drop_trailer_rows.sql",
 }
 
 

@@ -1,0 +1,18 @@
+-- Typed trade fields of long-enough archive lines with a reject flag.  Reference for cast_ticks;
+-- the reason's wording is free, so only its presence is reproduced here.
+WITH f AS (
+    SELECT file_name, line_no, string_split(coalesce(line, ''), '|') AS f FROM taq_lines
+),
+typed AS (
+    SELECT file_name, line_no, f[3] AS ticker,
+           CASE WHEN regexp_full_match(f[1], '[0-9]{1,18}') THEN f[1]::BIGINT END AS time_new,
+           CASE WHEN regexp_full_match(f[5], '-?[0-9]{1,18}') THEN f[5]::BIGINT END AS volume,
+           CASE WHEN regexp_full_match(f[6], '([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})') THEN TRY_CAST(f[6] AS DECIMAL(18,4)) END AS price
+    FROM f WHERE len(f) >= 6
+)
+SELECT file_name, line_no, time_new, ticker, volume, price,
+       CASE WHEN time_new IS NULL OR volume IS NULL OR price IS NULL OR ticker = '' OR volume < 0 OR price = 0
+                 OR time_new // 10000000000000 >= 24 OR (time_new // 100000000000) % 100 >= 60
+                 OR (time_new // 1000000000) % 100 >= 60
+            THEN 'rejected' END AS reject_reason
+FROM typed
