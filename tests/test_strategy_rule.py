@@ -4,6 +4,7 @@ Every account has buy 0.25 and sell 0.50; each sits on its own made-up
 ticker with exactly one tick, so one batch equals a one-window backtest.
 """
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -129,3 +130,20 @@ def test_repeated_batches_equal_fold(spark):
         state, _ = step.strategy_step(state, batch)
         state = state.checkpoint()
     assert as_set(state) == as_set(bt.strategy_backtest(acc, ticks))
+
+
+def test_value_at_close(spark):
+    """Two made-up days: the close carries into a day without ticks."""
+    acc = accounts(spark, [account("AAA", "U1", "0.25", "0.50", 0, 1000), account("BBB", "U2", "0.25", "0.50", 0, 500)])
+    day1 = valid_ticks(spark, [(packed(9, 30, 0), "AAA", 100, "20.00"), (packed(9, 30, 16), "AAA", 100, "19.00"),
+                               (packed(9, 30, 30), "AAA", 100, "19.10")], dt.date(2026, 3, 2))
+    day2 = valid_ticks(spark, [(packed(9, 30, 0), "BBB", 100, "5.00")], dt.date(2026, 3, 3))
+    out = {(r["user_name"], str(r["trade_date"])): r for r in bt.account_value_at_close(acc, day1.unionByName(day2)).collect()}
+    u1d1 = out[("U1", "2026-03-02")]
+    assert (u1d1["numb_share"], u1d1["cash"], u1d1["close_price"]) == (52, money(12), money("19.10"))
+    assert u1d1["market_value"] == money(12) + 52 * money("19.10")
+    assert u1d1["unrealised"] == 52 * money("19.10") - money(988)
+    u1d2 = out[("U1", "2026-03-03")]
+    assert u1d2["close_price"] == money("19.10") and u1d2["market_value"] == u1d1["market_value"]
+    assert out[("U2", "2026-03-02")]["close_price"] is None
+    assert out[("U2", "2026-03-03")]["market_value"] == money(500)

@@ -225,6 +225,44 @@ def backtest_daily_state(
     return carried.select(*cols)
 
 
+def account_value_at_close(
+    accounts: DataFrame, valid: DataFrame, interval_seconds: float = 8.0, price_scale: int = 2
+) -> DataFrame:
+    """Each account's market value at the close of every trading day of the backtest.
+
+    The close price of a ticker on a day is its last strategy tick (rounded,
+    ties to even) of that day or, on a day without ticks, of the latest
+    earlier day; it is null before the ticker's first tick.  ``market_value``
+    is cash plus shares at that price, ``unrealised`` the shares' value minus
+    their cost basis.  Tickers are few and days are a calendar, so the
+    carried-forward close is a window per ticker over its days.
+    """
+    state = backtest_daily_state(accounts, valid, interval_seconds, price_scale)
+    ticks = strategy_ticks(valid, price_scale)
+    closes = ticks.groupBy("ticker", "trade_date").agg(
+        F.max_by("price", F.struct("ts", "time_new", "price", "volume")).alias("_close")
+    )
+    days = valid.select("trade_date").distinct()
+    tickers = accounts.select("ticker").distinct()
+    grid = tickers.join(F.broadcast(days), how="inner").join(closes, ["ticker", "trade_date"], "left")
+    upto = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    carried = grid.select("ticker", "trade_date", F.last("_close", ignorenulls=True).over(upto).alias("close_price"))
+    joined = state.join(carried, ["ticker", "trade_date"], "left")
+    held = (F.col("numb_share") * F.col("close_price")).cast(MONEY_SQL)
+    return joined.select(
+        "ticker",
+        "user_name",
+        "trade_date",
+        "close_price",
+        "cash",
+        "numb_share",
+        "total_value",
+        "profit",
+        (F.col("cash") + held).cast(MONEY_SQL).alias("market_value"),
+        (held - F.col("total_value")).cast(MONEY_SQL).alias("unrealised"),
+    )
+
+
 def ticker_leaderboard(accounts: DataFrame, valid: DataFrame, interval_seconds: float = 8.0, price_scale: int = 2) -> DataFrame:
     """Tickers ranked by the realised profit their accounts gained in the backtest.
 

@@ -204,6 +204,10 @@ def backtest_daily_state(spark: SparkSession, root: str) -> DataFrame:
     return bt.backtest_daily_state(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
 
 
+def account_value_at_close(spark: SparkSession, root: str) -> DataFrame:
+    return bt.account_value_at_close(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
 def ticker_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return bt.ticker_leaderboard(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
 
