@@ -50,22 +50,66 @@ def shares_affordable() -> Column:
     return F.expr("(cash_u - pmod(cash_u, price_u)) div price_u")
 
 
+def buy_shares(is_buy: Column) -> Column:
+    """A buy adds every whole share the cash affords."""
+    return F.when(is_buy, F.col("numb_share") + shares_affordable()).otherwise(F.col("numb_share"))
+
+
+def buy_cost_basis(is_buy: Column) -> Column:
+    """A buy adds what it paid to the cost basis."""
+    paid = shares_affordable() * F.col("price_u")
+    return F.when(is_buy, F.col("total_value_u") + paid).otherwise(F.col("total_value_u"))
+
+
+def buy_cash(is_buy: Column) -> Column:
+    """A buy pays for the shares out of cash."""
+    paid = shares_affordable() * F.col("price_u")
+    return F.when(is_buy, F.col("cash_u") - paid).otherwise(F.col("cash_u"))
+
+
+def sell_profit(is_sell: Column) -> Column:
+    """A sell realises the holding's value minus its cost basis."""
+    gain = F.col("numb_share") * F.col("price_u") - F.col("total_value_u")
+    return F.when(is_sell, F.col("profit_u") + gain).otherwise(F.col("profit_u"))
+
+
+def sell_cash(is_sell: Column) -> Column:
+    """A sell returns the cost basis, not the proceeds, to cash."""
+    return F.when(is_sell, F.col("cash_u") + F.col("total_value_u")).otherwise(F.col("cash_u"))
+
+
+def sell_reset_cost_basis(is_sell: Column) -> Column:
+    return F.when(is_sell, F.lit(0).cast("bigint")).otherwise(F.col("total_value_u"))
+
+
+def sell_reset_shares(is_sell: Column) -> Column:
+    return F.when(is_sell, F.lit(0).cast("bigint")).otherwise(F.col("numb_share"))
+
+
+def stamp_signal_time(is_signal: Column) -> Column:
+    """A buy or sell records the tick's packed time."""
+    return F.when(is_signal, F.col("time_new")).otherwise(F.col("time"))
+
+
+def move_anchor_price(is_signal: Column) -> Column:
+    """A buy or sell moves the anchor to the tick's price, shares traded or not."""
+    return F.when(is_signal, F.col("price_u")).otherwise(F.col("previous_price_u"))
+
+
 def next_state(act: Column) -> dict[str, Column]:
-    """State columns after the step, given the step's action column."""
-    q = shares_affordable()
+    """State columns after the step, given the step's action column.
+
+    Buy and sell exclude each other, so each column takes the buy or the sell
+    assignment, judged on the state before the step.
+    """
     is_buy = act == BUY
     is_sell = act == SELL
     signal = is_buy | is_sell
-    cash, shares, basis = F.col("cash_u"), F.col("numb_share"), F.col("total_value_u")
     return {
-        "cash_u": F.when(is_buy, cash - q * F.col("price_u")).when(is_sell, cash + basis).otherwise(cash),
-        "numb_share": F.when(is_buy, shares + q).when(is_sell, F.lit(0).cast("bigint")).otherwise(shares),
-        "total_value_u": F.when(is_buy, basis + q * F.col("price_u"))
-        .when(is_sell, F.lit(0).cast("bigint"))
-        .otherwise(basis),
-        "profit_u": F.when(is_sell, F.col("profit_u") + shares * F.col("price_u") - basis).otherwise(
-            F.col("profit_u")
-        ),
-        "previous_price_u": F.when(signal, F.col("price_u")).otherwise(F.col("previous_price_u")),
-        "time": F.when(signal, F.col("time_new")).otherwise(F.col("time")),
+        "cash_u": F.when(is_buy, buy_cash(is_buy)).otherwise(sell_cash(is_sell)),
+        "numb_share": F.when(is_buy, buy_shares(is_buy)).otherwise(sell_reset_shares(is_sell)),
+        "total_value_u": F.when(is_buy, buy_cost_basis(is_buy)).otherwise(sell_reset_cost_basis(is_sell)),
+        "profit_u": sell_profit(is_sell),
+        "previous_price_u": move_anchor_price(signal),
+        "time": stamp_signal_time(signal),
     }
