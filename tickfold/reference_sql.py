@@ -46,6 +46,8 @@ SQL_FILES = {
     "drop_short_records": "sources/drop_short_records.sql",
     "project_tick_fields": "sources/project_tick_fields.sql",
     "drop_trailer_rows": "sources/drop_trailer_rows.sql",
+    "sort_ticks": "operators/sort_ticks.sql",
+    "account_history": "operators/account_history.sql",
 }
 
 
