@@ -23,8 +23,6 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _ELEMENT = f"{_WS}({_STRING}|{_NUMBER}){_WS}"
 _ARRAY = rf"\[{_ELEMENT},{_ELEMENT},{_ELEMENT},{_ELEMENT}\]"
 
-ARRAY_FORM = f"^{_WS}{_ARRAY}{_WS}$"
-ENVELOPE_FORM = rf"^{_WS}\{{{_WS}{_STRING}{_WS}:{_WS}{_ARRAY}{_WS}\}}{_WS}$"
 # Both forms in one pattern: an optional envelope head, the array, an
 # optional envelope tail.  Whether head and tail pair up is checked apart.
 EITHER_FORM = rf"^{_WS}(\{{{_WS}{_STRING}{_WS}:{_WS})?{_ARRAY}({_WS}\}})?{_WS}$"
@@ -33,14 +31,6 @@ _DIGITS = r"^[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def message_form(value: Column) -> Column:
-    """'array', 'envelope' or null for anything else (null body included)."""
-    return (
-        F.when(value.rlike(ARRAY_FORM), F.lit("array"))
-        .when(value.rlike(ENVELOPE_FORM), F.lit("envelope"))
-    )
-
-
 def parse_message(value: Column) -> Column:
     """The message's four element texts as written, or null when it is no tick message.
 
@@ -54,16 +44,6 @@ def parse_message(value: Column) -> Column:
     return F.when(matched, elements)
 
 
-def raw_elements(value: Column, form: Column) -> Column:
-    """The four element texts as written (strings keep their quotes)."""
-    def element(i: int) -> Column:
-        return F.when(form == "array", F.regexp_extract(value, ARRAY_FORM, i)).when(
-            form == "envelope", F.regexp_extract(value, ENVELOPE_FORM, i)
-        )
-
-    return F.array(*[element(i) for i in range(1, 5)])
-
-
 def element_text(raw: Column) -> Column:
     """Numbers as written; strings unquoted, and unescaped when they hold escapes."""
     unescaped = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0]

@@ -18,7 +18,6 @@ from tickfold.operators.ticks import conflate, strategy_ticks
 from tickfold.schemas import ACCOUNT_COLUMNS, MONEY_SQL
 
 KEY = ["ticker", "user_name"]
-_STATE_MONEY = ("cash", "total_value", "profit", "previous_price")
 
 
 def complete(accounts: DataFrame) -> DataFrame:
