@@ -33,3 +33,27 @@ def test_reject_counts_add_up(spark, sf001):
     assert counts["tick_messages"]["rejected"] == msg.message_rejects(m).count()
     for r in counts.values():
         assert r["rows"] == r["accepted"] + r["rejected"]
+
+
+def test_batch_load_profile_by_hand(spark, sf001):
+    m = tables.tick_messages(spark, sf001)
+    accounts = tables.scan_accounts(spark, sf001)
+    step = 8_000_000
+    start_of = {r["msg_offset"]: r["us"] - r["us"] % step for r in m.select("msg_offset", F.unix_micros("msg_ts").alias("us")).collect()}
+    per_ticker = {}
+    for r in accounts.select("ticker").collect():
+        per_ticker[r["ticker"]] = per_ticker.get(r["ticker"], 0) + 1
+    want = {}
+    for off, start in start_of.items():
+        want.setdefault(start, {"messages": 0, "valid": 0, "tickers": set()})["messages"] += 1
+    for r in msg.decode_tick_messages(m).collect():
+        b = want[start_of[r["msg_offset"]]]
+        b["valid"] += 1
+        b["tickers"].add(r["ticker"])
+    got = {r["batch_start"]: r for r in prof.batch_load_profile(m, accounts).select(
+        F.unix_micros("batch_start").alias("batch_start"), "messages", "valid_ticks", "tickers", "accounts").collect()}
+    assert set(got) == set(want)
+    for start, b in want.items():
+        r = got[start]
+        assert (r["messages"], r["valid_ticks"], r["tickers"]) == (b["messages"], b["valid"], len(b["tickers"]))
+        assert r["accounts"] == sum(per_ticker.get(t, 0) for t in b["tickers"])
