@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.licences import NOTICES
+from tickfold.sources.parsing import parse_once
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
@@ -28,16 +29,16 @@ _TILE = WINDOW // 2
 
 
 def _with_shingles(table: DataFrame, text: Column) -> DataFrame:
-    """Add ``shingles``, hashes of all runs of five words without case and punctuation.
+    """Add ``shingles``, computed once per row whatever follows: hashes of all runs of five words without case and punctuation.
 
     Null texts and texts of fewer words have none.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]++", " ")
-    words = table.withColumn("words", F.transform(F.split(F.trim(plain), " "), lambda word: F.xxhash64(word)))
+    words = parse_once(table.withColumn("words", F.transform(F.split(F.trim(plain), " "), lambda word: F.xxhash64(word))))
     first = F.slice("words", 1, F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0)))
     following = [lambda at, n=n: F.get("words", at + n) for n in range(1, SHINGLE_WORDS)]
     shingles = F.transform(first, lambda word, at: F.xxhash64(word, *(word_at(at) for word_at in following)))
-    return words.withColumn("shingles", shingles).drop("words")
+    return parse_once(words.withColumn("shingles", shingles).drop("words"))
 
 
 def _least(shingles: Column, mask: int) -> Column:
@@ -95,7 +96,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
         if band in keys:
             hashed = hashed.withColumn(f"tiles{band}", _tile_minima(mask))
             found.append(_among(_window_minima(F.col(f"tiles{band}"), mask), keys[band]))
-    hits = hashed.select("doc_id", "shingles", F.array_distinct(F.concat(*found)).alias("hits")).filter(F.size("hits") > 0)
+    hits = parse_once(
+        parse_once(hashed).select("doc_id", "shingles", F.array_distinct(F.concat(*found)).alias("hits"))
+    ).filter(F.size("hits") > 0)
     pairs = hits.select("doc_id", "shingles", F.explode("hits").alias("key")).join(
         F.broadcast(bands.select("key", "license", "wanted").distinct()), "key"
     )
