@@ -1,6 +1,7 @@
 """Tick message decoding, rejects and export round trips."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,12 @@ RECORDS = [
     (14, '[250000000000000,"AAA",100,20.1]', False),
     (15, '[93000123456789,"",100,20.1]', False),
     (16, '[9.3e13,"AAA",100,20.1]', False),
+    (17, '[93000123456789,"AAA",100,20.1]\u0085', False),
+    (18, '[93000123456789,"AAA","100\\n",20.1]', False),
+    (19, '[93000123456789,"AAA",100,"007.5"]', False),
+    (20, '[93000123456789,"AAA",100,20.125000000000004]', True),
+    (21, '[93000123456789,"AAA",100,20.1250000000000000000000000000001]', True),
+    (22, '["' + "x" * 1_000_000 + '","AAA",100,20.1]', False),
 ]
 
 
@@ -51,6 +58,15 @@ def test_decode_and_rejects_partition_every_message(spark):
     assert g0["trade_date"] == dt.date(2026, 3, 2)
     assert good[1]["price"] == g0["price"]
     assert good[2]["ticker"] == "Aé B"
+    assert str(good[20]["price"]) == str(good[21]["price"]) == "20.1300"  # above the tie, by however little
+    assert bad[22]["value"] == RECORDS[22][1]
+
+
+def test_exported_ticker_keeps_any_character(spark):
+    row = (dt.date(2026, 3, 2), 93000000000000, "A\u2028B", 1, 20.0)
+    ticks = spark.createDataFrame([row], "trade_date date, time_new bigint, ticker string, volume bigint, price double")
+    value = msg.export_tick_arrays(ticks.withColumn("price", F.col("price").cast("decimal(18,4)"))).first()["value"]
+    assert json.loads(value)[1] == "A\u2028B"
 
 
 def test_export_arrays_round_trip(spark, sf001):

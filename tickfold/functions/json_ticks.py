@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 
 # JSON pieces, as Java regular expressions.
 _WS = r"[ \t\n\r]*"
-_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+# Possessive repeats: long strings need no backtracking stack.
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _ELEMENT = f"{_WS}({_STRING}|{_NUMBER}){_WS}"
 _ARRAY = rf"\[{_ELEMENT},{_ELEMENT},{_ELEMENT},{_ELEMENT}\]"
 
 # Both forms in one pattern: an optional envelope head, the array, an
 # optional envelope tail.  Whether head and tail pair up is checked apart.
-EITHER_FORM = rf"^{_WS}(\{{{_WS}{_STRING}{_WS}:{_WS})?{_ARRAY}({_WS}\}})?{_WS}$"
+EITHER_FORM = rf"\A{_WS}(\{{{_WS}{_STRING}{_WS}:{_WS})?{_ARRAY}({_WS}\}})?{_WS}\z"
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DIGITS = r"\A[0-9]+\z"
+_DECIMAL = rf"\A{_NUMBER}\z"
 
 
 def parse_message(value: Column) -> Column:
@@ -64,11 +65,16 @@ def is_digits(text: Column) -> Column:
 
 
 def decimal_text(text: Column) -> Column:
-    """A finite decimal number in plain or exponent notation, else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,12)"))
+    """A JSON number as a decimal, else null.
+
+    Twenty decimals are kept as written.  If more follow that are not all zero, a 1
+    stands for them, so that later rounding never takes the number for a tie.
+    """
+    short = F.regexp_replace(text, r"(\.[0-9]{20})[0-9]*[1-9][0-9]*", "$11")
+    return F.when(text.rlike(_DECIMAL), short.try_cast("decimal(38,24)"))
 
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal, escaped as JSON requires."""
     quoted = F.to_json(F.array(text))
-    return F.regexp_extract(quoted, r"^\[(.*)\]$", 1)
+    return F.substring(quoted, F.lit(2), F.length(quoted) - 2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.ticks import check_ticks, window_start
 from tickfold.sources.archives import checked_archive_lines
-from tickfold.sources.messages import check_messages, decode_tick_messages
+from tickfold.sources.messages import check_messages
 
 
 def _counts(source: str, checked: DataFrame, valid) -> DataFrame:
@@ -46,9 +46,7 @@ def late_ticks(
     inside each block gives the maximum so far within it, and a window over
     the small table of block maxima gives the maximum of all earlier blocks.
     """
-    decoded = decode_tick_messages(messages, price_scale).join(
-        messages.select("msg_offset", "msg_partition"), "msg_offset"
-    )
+    decoded = check_messages(messages, price_scale).where(F.col("reject_reason").isNull())
     keyed = decoded.withColumn("_us", F.unix_micros("ts")).withColumn(
         "_block", F.floor(F.col("msg_offset") / F.lit(offsets_per_block)).cast("bigint")
     )

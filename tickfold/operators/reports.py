@@ -63,6 +63,29 @@ def history_latest(points: DataFrame) -> DataFrame:
     return latest.select(*HISTORY_KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def history_by_batch(points: DataFrame) -> DataFrame:
+    """Rows that each batch stored, and how many of them were written before.
+
+    A point is one (user_name, trade_date, time_new).  ``new_points`` no earlier batch
+    holds, ``rewritten_points`` an earlier one does; ``repeated_rows`` are extra copies
+    within the batch.
+    """
+    stored = points.groupBy(*HISTORY_KEY, "batch_id").agg(F.count(F.lit(1)).alias("copies"))
+    first = stored.groupBy(*HISTORY_KEY).agg(F.min("batch_id").alias("first_batch"))
+    is_new = F.col("batch_id") == F.col("first_batch")
+    return (
+        stored.join(first, list(HISTORY_KEY))
+        .groupBy("batch_id")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count_if(is_new).alias("new_points"),
+            F.count_if(~is_new).alias("rewritten_points"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        )
+        .withColumn("retried_rows", F.col("rewritten_points") + F.col("repeated_rows"))
+    )
+
+
 def account_history(points: DataFrame) -> DataFrame:
     """Every user's resolved history in time order with clock times."""
     latest = history_latest(points)

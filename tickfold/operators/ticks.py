@@ -8,7 +8,7 @@ shuffle: a ticker with a third of all ticks sends one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions import packed_time as pt
@@ -163,5 +163,6 @@ def ticker_trade_counts(valid: DataFrame) -> DataFrame:
     per_ticker = valid.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("trades"), F.sum("volume").cast("bigint").alias("volume")
     )
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    # One row per ticker: small enough to add up in one task.
+    total = F.sum("trades").over(Window.partitionBy())
     return per_ticker.select("ticker", "trades", "volume", (F.col("trades") / total).alias("share"))

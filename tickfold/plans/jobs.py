@@ -308,6 +308,10 @@ def history_latest(spark: SparkSession, root: str) -> DataFrame:
     return rep.history_latest(tables.graph_points(spark, root))
 
 
+def history_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    return rep.history_by_batch(tables.graph_points(spark, root))
+
+
 def account_history(spark: SparkSession, root: str) -> DataFrame:
     return rep.account_history(tables.graph_points(spark, root))
 

@@ -19,9 +19,9 @@ from tickfold.sources.parsing import parse_once
 MIN_FIELDS = 6
 
 # Field grammar of a trade line.
-TIME_TEXT = r"^[0-9]{1,18}$"
-VOLUME_TEXT = r"^-?[0-9]{1,18}$"
-PRICE_TEXT = r"^([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"
+TIME_TEXT = r"\A[0-9]{1,18}\z"
+VOLUME_TEXT = r"\A-?[0-9]{1,18}\z"
+PRICE_TEXT = r"\A([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})\z"
 
 
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.money import fixed_decimals
+from tickfold.functions.money import fixed_decimals, money
 from tickfold.operators.numbering import number_rows
 from tickfold.operators.ticks import check_ticks
 from tickfold.schemas import TICK_FILE_SCHEMA
@@ -30,14 +30,14 @@ def read_tick_files(spark: SparkSession, root: str) -> DataFrame:
 def tick_csv_lines(ticks: DataFrame) -> DataFrame:
     """The CSV lines of each trading day, numbered from 1 in numeric time order.
 
-    Rows missing any of the four fields are left out.  Price is written with
+    Rows missing any of the four fields are left out, as are prices that are no finite number.  Price is written with
     exactly four decimals; the ticker as stored, without quotes.
     """
     complete = ticks.where(
         F.col("time_new").isNotNull()
         & F.col("ticker").isNotNull()
         & F.col("volume").isNotNull()
-        & F.col("price").isNotNull()
+        & money("price").isNotNull()
     )
     order = [F.col(c).asc_nulls_last() for c in ("time_new", "ticker", "price", "volume")]
     numbered = number_rows(complete, order, group=["trade_date"], name="line_no")
