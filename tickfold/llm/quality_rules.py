@@ -24,6 +24,8 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 KEEP_FROM = 0.5
+#: Labelled documents of each class that the regression learns from at most.
+SAMPLE_PER_CLASS = 1000
 _SYMBOLS = b"#*$%&|<>"
 
 
@@ -160,7 +162,7 @@ def keep_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _scorer(docs: DataFrame, labels: DataFrame):
-    model = docs.sparkSession.sparkContext.broadcast(train_rules(*training_texts(docs, labels, "quality")))
+    model = docs.sparkSession.sparkContext.broadcast(train_rules(*training_texts(docs, labels, "quality", SAMPLE_PER_CLASS)))
     made: list[RulesScorer] = []
 
     def scorer() -> RulesScorer:

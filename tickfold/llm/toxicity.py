@@ -26,7 +26,8 @@ RATE = 10.0
 PADDING = 100
 #: Training texts an n-gram must occur in to count.
 FEWEST_TEXTS = 3
-SAMPLE_PER_CLASS = 1500
+#: Labelled documents of each class that the model learns from at most.
+SAMPLE_PER_CLASS = 1200
 THRESHOLD = 0.7
 
 

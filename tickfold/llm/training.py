@@ -94,11 +94,11 @@ def bag_of_subwords(texts: list[bytes], buckets: int, pairs: bool = False, paddi
             weights = np.r_[weights, np.ones(len(split) - 1, int)]
         distinct, where = np.unique(found, return_inverse=True)
         share = np.bincount(where, weights) / (weights.sum() + padding)
-        rows.append(np.full(len(distinct), i))
-        cols.append(distinct)
-        values.append(share)
+        rows.append(np.full(len(distinct), i, np.int32))
+        cols.append(distinct.astype(np.int32))
+        values.append(share.astype(np.float32))
     join = lambda parts, kind: np.concatenate(parts) if parts else np.array([], kind)
-    return SparseRows(join(rows, int), join(cols, int), join(values, float), (len(texts), buckets))
+    return SparseRows(join(rows, np.int32), join(cols, np.int32), join(values, np.float32), (len(texts), buckets))
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
