@@ -17,8 +17,7 @@ that, so the work is a fold.  Parallelism comes from accounts:
    shard's accounts at once per window with numpy, on BIGINT ten-thousandths,
    so money stays exact.
 
-A JVM ``aggregate`` lambda expresses the same fold but is interpreted row by
-row; on the sf0.1 tables it ran about 25 times slower than this vectorised form.
+A JVM ``aggregate`` lambda expresses the same fold but is interpreted row by row.
 """
 
 from __future__ import annotations
