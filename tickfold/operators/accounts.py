@@ -106,9 +106,14 @@ def directory_after_registration(directory: DataFrame, requests: DataFrame) -> D
     return kept.select("user_name", "ticker").unionByName(applied)
 
 
-def lookup_tickers(accounts: DataFrame, directory: DataFrame) -> DataFrame:
+def only_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The rows of the given users (a table with ``user_name``); all rows if none are given."""
+    return rows if users is None else rows.join(users.select("user_name"), "user_name", "left_semi")
+
+
+def lookup_tickers(accounts: DataFrame, directory: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Every distinct account user with their directory ticker, null when absent."""
-    users = accounts.select("user_name").distinct()
+    users = only_users(accounts.select("user_name"), users).distinct()
     return users.join(directory.select("user_name", "ticker"), "user_name", "left")
 
 

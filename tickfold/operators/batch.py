@@ -9,6 +9,9 @@ the ticker (with skew splitting for a hot ticker).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +65,8 @@ def route_active(masked: DataFrame) -> DataFrame:
     return masked.where(F.col("volume") != 0)
 
 
-def evaluate(joined: DataFrame) -> DataFrame:
-    """Joined rows of complete accounts with ``action`` and the state after the step."""
-    units = _with_units(complete(joined.select(*JOINED_COLUMNS)))
-    units = units.withColumn("action", rule.action())
+def _after_step(units: DataFrame) -> DataFrame:
+    """Rows with ``action`` and their state after it; without an action the state stays."""
     after = rule.next_state(F.col("action"))
     stepped = units.select(
         *[c for c in units.columns if c not in after], *[v.alias(k) for k, v in after.items()]
@@ -88,6 +89,12 @@ def evaluate(joined: DataFrame) -> DataFrame:
     )
 
 
+def evaluate(joined: DataFrame) -> DataFrame:
+    """Joined rows of complete accounts with ``action`` and the state after the step."""
+    units = _with_units(complete(joined.select(*JOINED_COLUMNS)))
+    return _after_step(units.withColumn("action", rule.action()))
+
+
 def trade_signals(joined: DataFrame) -> DataFrame:
     """Each complete account's reaction to its batch tick: idle, hold, buy or sell."""
     units = _with_units(complete(joined.select(*JOINED_COLUMNS)))
@@ -109,8 +116,15 @@ def unchanged_accounts(accounts: DataFrame, updated: DataFrame) -> DataFrame:
     return accounts.join(updated.select(*KEY), KEY, "left_anti")
 
 
-def merge_account_state(unchanged: DataFrame, updated: DataFrame) -> DataFrame:
-    return unchanged.select(*ACCOUNT_COLUMNS).unionByName(updated.select(*ACCOUNT_COLUMNS))
+def merge_account_state(accounts: DataFrame, batch_ticks: DataFrame) -> DataFrame:
+    """The account table after the batch, from one pass over the accounts.
+
+    Accounts without a batch tick, and those with a null, have no action and stay as they are.
+    """
+    ticks = batch_ticks.select("ticker", "time_new", "volume", "price")
+    units = _with_units(accounts.select(*ACCOUNT_COLUMNS).join(ticks, "ticker", "left"))
+    steps = reduce(and_, [F.col(c).isNotNull() for c in JOINED_COLUMNS])
+    return _after_step(units.withColumn("action", F.when(steps, rule.action()))).select(*ACCOUNT_COLUMNS)
 
 
 def batch_frames(accounts: DataFrame, valid: DataFrame, price_scale: int = 2) -> dict[str, DataFrame]:
@@ -138,9 +152,7 @@ def strategy_step(accounts: DataFrame, batch_ticks: DataFrame) -> tuple[DataFram
     returns the accounts unchanged and no history.
     """
     joined = join_accounts_ticks(accounts, batch_ticks)
-    updated = project_account_state(joined)
-    merged = merge_account_state(unchanged_accounts(accounts, updated), updated)
     history = route_idle(mask_quiet_volume(joined)).select(
         *ACCOUNT_COLUMNS, "trade_date", "time_new", F.lit(0).cast("bigint").alias("volume"), "price"
     )
-    return merged, history
+    return merge_account_state(accounts, batch_ticks), history

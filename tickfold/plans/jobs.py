@@ -325,3 +325,9 @@ def one_metric_series(spark: SparkSession, root: str, metric: str = "profit") ->
 
 
 __all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_") and value.__module__ == __name__]
+
+
+def user_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard of everyone who sent a sign-up request."""
+    users = tables.registrations(spark, root).where("user_name != ''")
+    return rep.user_dashboard(users, tables.directory(spark, root), _accounts(spark, root), tables.graph_points(spark, root))
