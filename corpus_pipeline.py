@@ -24,8 +24,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def check_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return keep_by_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that fail the quality rules.
+
+    The rules learn from all documents, as the classifier before has removed the bad examples.
+    """
+    labels, everything = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("labels", "documents"))
+    return keep_by_rules(docs, labels, everything)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

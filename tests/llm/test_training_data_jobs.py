@@ -15,6 +15,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickfold.llm import exact_dedup, golay, id_coder, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, tool_calls, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -230,6 +231,19 @@ def test_rules_count_like_a_plain_version(spark):
     assert sum(rows[i]["kept"] == good[i] for i in held) >= 0.9 * len(held)
 
 
+def test_rules_stage_judges_alike_after_all_bad_examples_are_gone(spark, scratch):
+    docs, labels, _, good = _labelled(spark)
+    junk = _docs(spark, [" ".join(f"{a}{b}%%%" for b in "aeiou" for a in "lmnrst") for _ in range(3)], first=1000)
+    docs = docs.unionByName(junk)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    left = docs.join(labels.filter("quality = 0"), "doc_id", "left_anti")
+    want = {r["doc_id"] for r in quality_rules.apply_rules(docs, labels).filter("kept").collect()}
+    got = {r["doc_id"] for r in corpus_pipeline.check_rules(spark, left, scratch).collect()}
+    assert got == {i for i in want if i >= len(good) or good[i]}
+    assert got and not got & {1000, 1001, 1002}
+
+
 def test_empty_tables_give_empty_results(spark, words):
     docs = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

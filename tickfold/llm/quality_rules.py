@@ -150,9 +150,13 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return map_texts(docs, rows, f"doc_id bigint, {counts}, base_failed boolean, score double, kept boolean")
 
 
-def keep_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the rules reject."""
-    scorer = _scorer(docs, labels)
+def keep_by_rules(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the rows that the rules reject.
+
+    Learns from the texts of ``labelled_docs``, by default ``docs``.  Give the unfiltered
+    documents where an earlier filter may have removed most texts of one label.
+    """
+    scorer = _scorer(docs if labelled_docs is None else labelled_docs, labels)
 
     @F.arrow_udf("boolean")
     def kept(texts: pa.Array) -> pa.Array:
