@@ -180,11 +180,31 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {k: (r["wave"], r["status"]) for k, r in got.items()} == {
         (1, "a"): (0, "ok"), (1, "b"): (1, "no result"), (1, "c"): (0, "invalid"), (1, "d"): (None, "unresolved"),
         (1, "e"): (None, "unresolved"), (2, "a"): (0, "unknown tool"), (2, "b"): (0, "invalid"),
+        (3, "a"): (None, "no call"), (None, "x"): (None, "no identifier"),
     }
     assert got[1, "c"]["problems"] == ["unknown z", "wrong type q"]
     assert got[1, "a"]["record"] == '{"arguments":{"n":1,"q":"x"},"id":"a","name":"find","result":"one"}'
 
 
+def test_tool_calls_that_share_an_identifier_all_stay(spark):
+    calls = spark.createDataFrame([
+        (1, 1, "a", "find", '{"q":"x"}'), (1, 1, "a", "find", '{"q":"x"}'), (1, 3, "a", "find", '{"q":"$result:a"}'), (1, 5, "a", "find", '{"q":"z"}'),
+        (2, 1, "a", "find", '{"q":"x"}'), (2, 1, "a", "find", '{"q":"y"}'), (2, None, None, "find", '{"q":"x"}'),
+    ], "conv_id bigint, turn bigint, call_id string, name string, arguments string")
+    results = spark.createDataFrame([
+        (1, 0, "a", "early"), (1, 2, "a", "one"), (1, 6, "a", "three"), (1, 6, "a", "more"), (2, 2, "a", "whose"), (2, 2, None, "lost"),
+    ], "conv_id bigint, turn bigint, call_id string, content string")
+    tools = spark.createDataFrame([("find", "q", "string", True)], "name string, parameter string, type string, required boolean")
+    rows = [(r["conv_id"], r["turn"], r["wave"], r["status"], r["record"]) for r in tool_calls.link_tool_calls(calls, results, tools).collect()]
+    call = lambda q, result="", key='"id":"a",': f'{{"arguments":{{"q":"{q}"}},{key}"name":"find"{result}}}'
+    assert sorted(rows, key=repr) == sorted([
+        (1, 0, None, "no call", '{"id":"a","result":"early"}'), (1, 1, 0, "ok", call("x", ',"result":"one"')), (1, 3, 1, "no result", call("$result:a")),
+        (1, 5, 0, "ok", call("z", ',"result":"three"')), (1, 5, 0, "ok", call("z", ',"result":"more"')),
+        (2, 1, 0, "ambiguous", call("x")), (2, 1, 0, "ambiguous", call("y")), (2, 2, None, "ambiguous", '{"id":"a","result":"whose"}'),
+        (2, None, None, "no identifier", call("x", key="")), (2, 2, None, "no identifier", '{"result":"lost"}'),
+    ], key=repr)
+
+
 def _labelled(spark, n=240):
     """Prose with an insult in every third text, and symbol junk in every fourth."""
     draw = random.Random(6)
