@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickfold.llm import exact_dedup, golay, id_coder, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, tool_calls, toxicity
+from tickfold.llm import chats, exact_dedup, golay, id_coder, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, tool_calls, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", "   ", "\n\t", "a", "é中🙂 \x00x", "word " * 30, "Same  text", "Same text", "same text", "x" * 50_000, "tail  \n", " ▁ b"]
@@ -205,6 +205,21 @@ def test_tool_calls_that_share_an_identifier_all_stay(spark):
     ], key=repr)
 
 
+def test_chat_lines_hold_every_message_in_turn_order(spark):
+    messages = spark.createDataFrame([
+        (1, 2, "user", "thanks"), (1, 0, "system", "be brief"), (1, 1, "assistant", 'a "b"'), (1, None, None, "when?"), (2, 0, "user", None), (2, 0, "user", None),
+    ], "conv_id bigint, turn bigint, role string, text string")
+    calls = spark.createDataFrame([(1, 1, "a", "find", "{}")], "conv_id bigint, turn bigint, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 2, "a", "one")], "conv_id bigint, turn bigint, call_id string, content string")
+    tools = spark.createDataFrame([("find", "q", "string", False)], "name string, parameter string, type string, required boolean")
+    rows = chats.chat_lines(messages, tool_calls.link_tool_calls(calls, results, tools)).orderBy("conv_id", "line").collect()
+    assert [(r["conv_id"], r["line"], r["status"], r["record"]) for r in rows] == [
+        (1, 0, None, '{"role":"system","text":"be brief"}'), (1, 1, None, '{"role":"assistant","text":"a \\"b\\""}'),
+        (1, 2, "ok", '{"arguments":{},"id":"a","name":"find","result":"one"}'), (1, 3, None, '{"role":"user","text":"thanks"}'),
+        (1, 4, None, '{"text":"when?"}'), (2, 0, None, '{"role":"user"}'), (2, 1, None, '{"role":"user"}'),
+    ]
+
+
 def _labelled(spark, n=240):
     """Prose with an insult in every third text, and symbol junk in every fourth."""
     draw = random.Random(6)
