@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickfold.llm import chats, exact_dedup, golay, id_coder, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, tool_calls, toxicity
+from tickfold.llm import chats, exact_dedup, golay, id_coder, licences, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, tool_calls, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", "   ", "\n\t", "a", "é中🙂 \x00x", "word " * 30, "Same  text", "Same text", "same text", "x" * 50_000, "tail  \n", " ▁ b"]
@@ -161,7 +161,7 @@ def test_token_files_give_back_every_document(spark, words, scratch):
 
 
 def test_licences_are_found_whole_and_slightly_edited(spark):
-    permission = license_scan.NOTICES["MIT (permission notice)"]
+    permission = licences.TEXTS["MIT (permission notice)"]
     texts = [*ODD, "Text before. Released under the MIT License. And after.", "x y " * 50 + permission + " z" * 90,
              permission.replace("merge, publish", "publish"), "Released under no License at all."]
     got = {(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(_docs(spark, texts)).collect()}
@@ -169,6 +169,19 @@ def test_licences_are_found_whole_and_slightly_edited(spark):
     assert got == {(n, "MIT"), (n + 1, "MIT (permission notice)"), (n + 2, "MIT (permission notice)")}
 
 
+def test_licences_are_told_apart_in_their_usual_wordings(spark):
+    notices = {
+        "Distributed under the MIT license": "MIT", "licensed under GPL-3.0": "GPL-3.0", "Text. Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "(c) A. All rights reserved.": "All rights reserved", "under the Apache License, Version 2.0.": "Apache-2.0",
+        "This is licensed under the GNU General Public License, version 2.": "GPL-2.0", "under the Apache License, Version 2.1": None, "Released under BSD": "BSD",
+    }
+    cases = [*notices.items(), *((f"before {text} after", name) for name, text in licences.TEXTS.items())]
+    got = {}
+    for row in license_scan.scan_licenses(_docs(spark, [text for text, _ in cases])).collect():
+        got.setdefault(row["doc_id"], set()).add(row["license"])
+    assert {cases[i][0]: got.get(i, set()) for i in range(len(cases))} == {text: {name} - {None} for text, name in cases}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, "a", "find", '{ "n": 1, "q": "x" }'), (1, "b", "find", '{"q":"$result:a"}'), (1, "c", "find", '{"q":5,"z":1}'),

@@ -5,6 +5,9 @@ smallest hashes of a window under several orders (MinHash, one band each) are
 looked up among those of the templates, of which every window of the same length
 is indexed.  So an exact copy always shares a window with its template.  A document
 with a hit is verified by the share of a template's shingles it really contains.
+
+One other word makes another licence of a short notice, so a notice must be there whole.
+It is one window of three-word shingles, found by its smallest hash.
 """
 
 from __future__ import annotations
@@ -16,29 +19,38 @@ from tickfold.llm.licences import NOTICES
 from tickfold.sources.parsing import parse_once
 
 SHINGLE_WORDS = 5
+NOTICE_SHINGLE_WORDS = 3
 LEAST_CONTAINED = 0.8
-#: Shingles in a window of a long template's document; windows start every half window.
-WINDOW = 16
-#: Masks that reorder the hashes, one band each.  An edited copy that keeps four fifths
-#: of a template has windows of its own with a Jaccard similarity near one half; missing
-#: every band of three such windows has a probability of 0.5 ** 12.
-BANDS = (0x0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
-
-
-_TILE = WINDOW // 2
+#: Shingles that a template has at least; shorter ones are notices.
+LEAST_SHINGLES = 16
+#: Of the shingles that tell a template from a similar one, the share that must be there.
+LEAST_APART = 0.5
+#: Shingles in a window of a long template's document, and of one with fewer than two such
+#: windows; windows start every half window.
+WINDOW, SMALL_WINDOW = 16, 4
+#: Window length and mask that reorders the hashes of each band.  An edited copy that keeps four fifths
+#: of a long template has windows of its own with a Jaccard similarity near one half; missing
+#: every band of three such windows has a probability of 0.5 ** 12.  One of a shorter template
+#: has an unchanged small window, for which one band is enough.
+BANDS = (
+    (WINDOW, 0x0), (WINDOW, 0x5555555555555555), (WINDOW, 0x3333333333333333), (WINDOW, 0x0F0F0F0F0F0F0F0F), (SMALL_WINDOW, 0x0),
+)
+_NOTICE = -1
 
 
 def _with_shingles(table: DataFrame, text: Column) -> DataFrame:
-    """Add ``shingles``, computed once per row whatever follows: hashes of all runs of five words without case and punctuation.
+    """Add ``shingles`` and ``phrases``, computed once per row whatever follows: hashes of all runs of five and of three words without case and punctuation.
 
     Null texts and texts of fewer words have none.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]++", " ")
     words = parse_once(table.withColumn("words", F.transform(F.split(F.trim(plain), " "), lambda word: F.xxhash64(word))))
-    first = F.slice("words", 1, F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0)))
-    following = [lambda at, n=n: F.get("words", at + n) for n in range(1, SHINGLE_WORDS)]
-    shingles = F.transform(first, lambda word, at: F.xxhash64(word, *(word_at(at) for word_at in following)))
-    return parse_once(words.withColumn("shingles", shingles).drop("words"))
+
+    def runs(length: int) -> Column:
+        first = F.slice("words", 1, F.greatest(F.size("words") - (length - 1), F.lit(0)))
+        return F.transform(first, lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, length))))
+
+    return parse_once(words.withColumns({"shingles": runs(SHINGLE_WORDS), "phrases": runs(NOTICE_SHINGLE_WORDS)}).drop("words"))
 
 
 def _least(shingles: Column, mask: int) -> Column:
@@ -46,10 +58,11 @@ def _least(shingles: Column, mask: int) -> Column:
     return F.array_min(F.transform(shingles, lambda x: x.bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(mask))
 
 
-def _tile_minima(mask: int) -> Column:
+def _tile_minima(window: int, mask: int) -> Column:
     """Least hash of each half window of ``shingles``."""
-    tiles = F.sequence(F.lit(0), F.floor((F.size("shingles") - 1) / _TILE).cast("int"))
-    least = F.transform(tiles, lambda tile: _least(F.slice("shingles", tile * _TILE + 1, _TILE), mask))
+    size = window // 2
+    tiles = F.sequence(F.lit(0), F.floor((F.size("shingles") - 1) / size).cast("int"))
+    least = F.transform(tiles, lambda tile: _least(F.slice("shingles", tile * size + 1, size), mask))
     return F.when(F.size("shingles") > 0, least).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -64,50 +77,62 @@ def _among(hashes: Column, keys: list[int]) -> Column:
     return F.filter(hashes, lambda x: x.isin(keys))
 
 
-def _template_bands(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """(band, key, license, wanted): one band per window of each template, all windows of it."""
-    table = spark.createDataFrame(list(templates.items()), "license string, notice string")
-    wanted = _with_shingles(table, F.col("notice")).select("license", F.col("shingles").alias("wanted"))
-    short = wanted.filter(F.size("wanted") < 2 * WINDOW).select(F.lit(-1).alias("band"), F.explode("wanted").alias("key"), "license", "wanted")
-    windows = wanted.filter(F.size("wanted") >= 2 * WINDOW).select(
-        "license", "wanted", F.explode(F.sequence(F.lit(1), F.size("wanted") - WINDOW + 1)).alias("at")
-    )
-    for band, mask in enumerate(BANDS):
-        keys = windows.select(F.lit(band).alias("band"), _least(F.slice("wanted", F.col("at"), WINDOW), mask).alias("key"), "license", "wanted")
-        short = short.unionByName(keys)
-    return short.distinct()
-
+def _index(spark: SparkSession, templates: dict[str, str | list[str]]) -> tuple[dict[int, set[int]], DataFrame]:
+    """The keys of each band, and (key, license, notice, wanted, apart) of the templates.
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+    ``apart`` holds, for each similar template of another licence, the shingles that one lacks.
+    """
+    texts = [(name, text) for name, given in templates.items() for text in ([given] if isinstance(given, str) else given)]
+    rows = _with_shingles(spark.createDataFrame(texts, "license string, text string"), F.col("text")).collect()
+    long = [(row["license"], row["shingles"], set(row["shingles"])) for row in rows if len(row["shingles"]) >= LEAST_SHINGLES]
+    keys: dict[int, set[int]] = {}
+    entries = []
+
+    def add(band: int, key: int, *entry) -> None:
+        keys.setdefault(band, set()).add(key)
+        entries.append((key, *entry))
+
+    for row in rows:
+        if row["phrases"] and len(row["shingles"]) < LEAST_SHINGLES:
+            add(_NOTICE, min(row["phrases"]), row["license"], True, list(set(row["phrases"])), [])
+    for license, shingles, own in long:
+        similar = [other for name, _, other in long if name != license and 2 * len(own & other) >= len(own)]
+        apart = [list(own - other) for other in similar if own - other]
+        length = WINDOW if len(shingles) >= 2 * WINDOW else SMALL_WINDOW
+        for band, (window, mask) in enumerate(BANDS):
+            if window == length:
+                for key in {min(shingles[at : at + window], key=lambda x: x ^ mask) for at in range(len(shingles) - window + 1)}:
+                    add(band, key, license, False, list(own), apart)
+    schema = "key bigint, license string, notice boolean, wanted array<bigint>, apart array<array<bigint>>"
+    return keys, spark.createDataFrame(entries, schema).distinct()
+
+
+def scan_licenses(docs: DataFrame, templates: dict[str, str | list[str]] | None = None) -> DataFrame:
     """(doc_id, license, contained, first_word) for each licence text found in a document.
 
-    ``contained`` is the share of the template's five-word shingles that the document
-    has, 0.8 at least.  ``first_word`` is the place of the first one, from 0.  Documents without a licence,
-    null and empty texts give no row.  Rows that repeat a doc_id count as one.
+    ``templates`` has one or several wordings of three words or more by licence.
+    ``contained`` is the share of the wording's shingles that the document
+    has: 1 for a short notice, 0.8 at least for a longer text.  ``first_word`` is the place of the first one,
+    from 0.  Documents without a licence, null and empty texts give no row.  Rows that repeat a doc_id count as one.
     """
-    # As many rows as the templates have words, times four at most.
-    bands = _template_bands(docs.sparkSession, templates or NOTICES)
-    keys: dict[int, list[int]] = {}
-    for row in bands.select("band", "key").distinct().collect():
-        keys.setdefault(row["band"], []).append(row["key"])
+    keys, index = _index(docs.sparkSession, templates or NOTICES)
     hashed = _with_shingles(docs.select("doc_id", "text"), F.col("text")).drop("text")
-    found = [_among(F.col("shingles"), keys.get(-1, []))]
-    for band, mask in enumerate(BANDS):
+    found = [_among(F.col("phrases"), sorted(keys.get(_NOTICE, ())))]
+    for band, (window, mask) in enumerate(BANDS):
         if band in keys:
-            hashed = hashed.withColumn(f"tiles{band}", _tile_minima(mask))
-            found.append(_among(_window_minima(F.col(f"tiles{band}"), mask), keys[band]))
+            hashed = hashed.withColumn(f"tiles{band}", _tile_minima(window, mask))
+            found.append(_among(_window_minima(F.col(f"tiles{band}"), mask), sorted(keys[band])))
     hits = parse_once(
-        parse_once(hashed).select("doc_id", "shingles", F.array_distinct(F.concat(*found)).alias("hits"))
+        parse_once(hashed).select("doc_id", "shingles", "phrases", F.array_distinct(F.concat(*found)).alias("hits"))
     ).filter(F.size("hits") > 0)
-    pairs = hits.select("doc_id", "shingles", F.explode("hits").alias("key")).join(
-        F.broadcast(bands.select("key", "license", "wanted").distinct()), "key"
-    )
-    shared = F.array_intersect("shingles", "wanted")
+    pairs = hits.select("doc_id", "shingles", "phrases", F.explode("hits").alias("key")).join(F.broadcast(index), "key")
+    present = lambda some: F.size(F.array_intersect("has", some)) >= LEAST_APART * F.size(some)
     return (
-        pairs.withColumn("shared", shared)
-        .withColumn("contained", F.size("shared") / F.size(F.array_distinct("wanted")))
-        .filter(F.col("contained") >= LEAST_CONTAINED)
-        .withColumn("first_word", F.array_position("shingles", F.get("shared", F.lit(0))) - 1)
+        pairs.withColumn("has", F.when(F.col("notice"), F.col("phrases")).otherwise(F.col("shingles")))
+        .withColumn("shared", F.array_intersect("has", "wanted"))
+        .withColumn("contained", F.size("shared") / F.size("wanted"))
+        .filter((F.col("contained") >= F.when(F.col("notice"), 1.0).otherwise(LEAST_CONTAINED)) & F.forall("apart", present))
+        .withColumn("first_word", F.array_position("has", F.get("shared", F.lit(0))) - 1)
         .groupBy("doc_id", "license")
         .agg(F.max("contained").alias("contained"), F.min("first_word").alias("first_word"))
     )
