@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm import exact_dedup, license_scan, packing, piece_bpe, quality_model, quality_rules, simhash, token_files, toxicity
+from tickfold.llm import exact_dedup, license_scan, packing, piece_bpe, quality_model, quality_rules, set_sketch, simhash, token_files, toxicity
 from tickfold.llm.texts import read_bytes, tokenizer_file
 from tickfold.session import work_path
 
@@ -68,3 +68,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose fingerprints are linked by three differing bits or fewer."""
     found = simhash.near_duplicates(_documents(spark, root))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that have 85 % of their word shingles or more in common."""
+    return set_sketch.similar_documents(_documents(spark, root))
