@@ -7,7 +7,8 @@ candidates.  The registers of both together give the most likely similarity, and
 for which that is near the threshold or above are compared shingle by shingle.
 
 Only the groups matter, not all pairs in them.  So the sets of a band's bucket are first
-compared with one of them alone; after that, only pairs that lie in different groups.
+compared with one of them alone, drawn anew for each bucket; after that, only pairs that
+lie in different groups.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.components import connected_components
@@ -27,14 +28,18 @@ from tickfold.session import require_checkpoint_dir
 
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 85
-#: A pair at the threshold misses all bands once in 10^8.
-BANDS, BAND_REGISTERS = 32, 5
+#: A pair at the threshold misses all bands less than once in ten million times.
+BANDS, BAND_REGISTERS = 28, 5
 REGISTERS = BANDS * BAND_REGISTERS
 BASE = 1.001
 RATE = 20.0
 MOST = (1 << 16) - 1
 #: Estimates may fall short of the threshold by so many standard deviations.
-DEVIATIONS = 6
+DEVIATIONS = 5
+#: Candidates of each set that are compared before groups are formed.
+FIRST_PARTNERS = 3
+#: Up to so many doc_ids (8 MB) are sent to all executors to pick out texts; more are joined.
+BROADCAST_IDS = 1_000_000
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 64, REGISTERS, np.uint64) | np.uint64(1)
 _ELEMENTS = 256
 
@@ -116,7 +121,7 @@ def _banded(sets: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose registers do not speak against the threshold."""
+    """(a, b, similarity) of those ``pairs`` whose registers do not speak against the threshold."""
     share = least_percent / 100
     enough = share - DEVIATIONS * (share * (1 - share) / REGISTERS) ** 0.5
     side = lambda name: sets.select(F.col("node").alias(name), F.struct("n", "registers").alias(f"of_{name}"))
@@ -124,16 +129,19 @@ def _likely(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             (size_a, a), (size_b, b) = ((part.column(c).field("n").to_numpy(), _matrix(part.column(c).field("registers"))) for c in ("of_a", "of_b"))
-            fits = likely_similarity(a, b, size_a, size_b) >= enough
-            yield part.select(["a", "b"]).filter(pa.array(fits))
+            found = likely_similarity(a, b, size_a, size_b)
+            columns = [part.column("a"), part.column("b"), pa.array(found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity"]).filter(pa.array(found >= enough))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(batches, "b bigint, a bigint").select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(batches, "a bigint, b bigint, similarity double")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """Those of the ``pairs`` whose whole shingle sets are similar enough."""
+    """(a, b) of those ``pairs`` whose whole shingle sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    firsts = ends.join(sets, "node").select(F.col("first_id").alias("doc_id")).distinct()
+    firsts = ends.join(sets, "node").select(F.col("first_id").alias("doc_id")).distinct().checkpoint()
+    if firsts.count() <= BROADCAST_IDS:
+        firsts = F.broadcast(firsts)
     texts = docs.select("doc_id", "text").join(firsts, "doc_id", "left_semi")
 
     def rows(ids: list, texts: list[bytes]) -> dict[str, list]:
@@ -144,7 +152,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words:
     side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     similar = 100 * common >= least_percent * (F.size("of_a") + F.size("of_b") - common)
-    return pairs.join(side("b"), "b").join(side("a"), "a").filter(similar).select("a", "b").distinct()
+    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").filter(similar).select("a", "b").distinct().checkpoint()
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -162,17 +170,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least
     sets = sketched.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")
     ).checkpoint()
-    banded = _banded(sets)
-    buckets = banded.groupBy("key").agg(F.min(F.struct("node", "n")).alias("centre"), F.count("*").alias("size")).filter("size > 1").checkpoint()
-    close = lambda m, n: F.least(m, n) * 100 >= least_percent * F.greatest(m, n)
-    shared = banded.join(buckets, "key").select("key", "node", "n", "centre", "size").checkpoint()
-    spokes = shared.filter((F.col("node") != F.col("centre.node")) & close(F.col("n"), F.col("centre.n")))
-    spokes = spokes.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
-    found = _verified(_likely(spokes, sets, least_percent).checkpoint(), sets, docs, shingle_words, least_percent).checkpoint()
-    groups = connected_components(found).checkpoint()
-    rest = _between_groups(shared.filter("size > 2"), groups, close)
-    more = _verified(_likely(rest, sets, least_percent).checkpoint(), sets, docs, shingle_words, least_percent)
-    groups = connected_components(found.unionByName(more))
+    groups = _groups(sets, docs, shingle_words, least_percent)
     labelled = sets.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = labelled.join(least, "component").select("node", "component_id").checkpoint()
@@ -181,21 +179,39 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """(node, component) of all sets that are linked with another one."""
+    banded = _banded(sets)
+    repeated = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = banded.join(repeated, "key").checkpoint()
+    close = lambda m, n: F.least(m, n) * 100 >= least_percent * F.greatest(m, n)
+    centres = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node"), F.col("node").alias("a"), F.col("n").alias("m"))).alias("centre"))
+    spokes = shared.join(centres.select("key", "centre.a", "centre.m"), "key").filter((F.col("a") != F.col("node")) & close(F.col("n"), F.col("m")))
+    met = sets.join(shared.select("node").distinct(), "node", "left_semi").checkpoint()
+    likely = _likely(spokes.select("a", F.col("node").alias("b")).distinct(), met, least_percent).checkpoint()
+    best = Window.partitionBy("b").orderBy(F.desc("similarity"), "a")
+    ranked = likely.withColumn("rank", F.row_number().over(best)).checkpoint()
+    found = _verified(ranked.filter(F.col("rank") <= FIRST_PARTNERS), met, docs, shingle_words, least_percent)
+    groups = connected_components(found).checkpoint()
+    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    later = ranked.filter(F.col("rank") > FIRST_PARTNERS).join(label("a"), "a", "left").join(label("b"), "b", "left")
+    later = later.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    rest = later.unionByName(_likely(_between_groups(shared.filter("size > 2"), groups, close), met, least_percent).select("a", "b"))
+    more = _verified(rest.distinct().checkpoint(), met, docs, shingle_words, least_percent)
+    return connected_components(found.unionByName(more))
+
+
 def _between_groups(shared: DataFrame, groups: DataFrame, close) -> DataFrame:
-    """Pairs of a bucket that lie in different groups and have not been compared yet.
+    """Pairs of one bucket that lie in different groups.
 
     One end always lies outside the bucket's largest group, so a bucket full of near
     copies of one text takes no work in proportion to the square of its size.
     """
-    labelled = shared.join(groups, "node", "left").select(
-        "key", "node", "n", F.coalesce("component", "node").alias("component"), F.col("centre.node").alias("centre")
-    ).checkpoint()
+    labelled = shared.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component")).checkpoint()
     counts = labelled.groupBy("key", "component").agg(F.count("*").alias("members"))
     largest = counts.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("parts"))
     largest = largest.filter("parts > 1").select("key", F.col("largest.component").alias("largest"))
-    split = labelled.filter("node != centre").join(largest, "key").checkpoint()
-    few = split.filter("component != largest").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("own")
-    )
+    split = labelled.join(largest, "key").checkpoint()
+    few = split.filter("component != largest").select("key", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("own"))
     apart = (F.col("own") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
     return few.join(split, "key").filter(apart & close(F.col("m"), F.col("n"))).select("a", F.col("node").alias("b")).distinct()
