@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tickfold.llm.texts import map_texts
 
 BLANK = "▁"
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 1_500_000
 
 
 class PieceBpe:

@@ -14,13 +14,11 @@ from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickfold.llm.labelled import calibrate, held_out, training_texts
 from tickfold.llm.subwords import WordTable, slices
-from tickfold.llm.texts import map_texts, utf8_texts
+from tickfold.llm.texts import filter_by_text, map_texts
 from tickfold.llm.training import Adam, sigmoid, text_numbers
 
 DIMENSIONS = 64
@@ -181,14 +179,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
 
 def keep_good_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose text scores below ``threshold``."""
-    scorer = _scorer(docs, labels)
-
-    @F.arrow_udf("boolean")
-    def good(texts: pa.Array) -> pa.Array:
-        return pa.array(scorer().scores(utf8_texts(texts)) >= threshold)
+    """``docs`` without the rows whose text scores below ``threshold``.
 
-    return docs.filter(good(docs["text"]))
+    Null and empty texts are scored like others; repeated rows stay or go together.
+    """
+    scorer = _scorer(docs, labels)
+    return filter_by_text(docs, lambda texts: scorer().scores(texts) >= threshold)
 
 
 def _scorer(docs: DataFrame, labels: DataFrame):

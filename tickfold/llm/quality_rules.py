@@ -9,13 +9,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickfold.llm.labelled import calibrate, training_texts
 from tickfold.llm.subwords import WordTable, slices, subword_buckets, sums_by_text
-from tickfold.llm.texts import map_texts, utf8_texts
+from tickfold.llm.texts import filter_by_text, map_texts
 from tickfold.llm.training import Adam, bag_of_subwords, pair_buckets, sigmoid, word_codes
 
 BUCKETS = 1 << 17
@@ -154,15 +152,11 @@ def keep_by_rules(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame |
     """``docs`` without the rows that the rules reject.
 
     Learns from the texts of ``labelled_docs``, by default ``docs``.  Give the unfiltered
-    documents where an earlier filter may have removed most texts of one label.
+    documents where an earlier filter may have removed most texts of one label.  Null and
+    empty texts go, as they have too few words; repeated rows stay or go together.
     """
     scorer = _scorer(docs if labelled_docs is None else labelled_docs, labels)
-
-    @F.arrow_udf("boolean")
-    def kept(texts: pa.Array) -> pa.Array:
-        return pa.array(scorer().measure(utf8_texts(texts))["kept"])
-
-    return docs.filter(kept(docs["text"]))
+    return filter_by_text(docs, lambda texts: scorer().measure(texts)["kept"])
 
 
 def _scorer(docs: DataFrame, labels: DataFrame):

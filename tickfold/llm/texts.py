@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def map_texts(
     return source.mapInArrow(batches, target)
 
 
+def filter_by_text(docs: DataFrame, keeps: Callable[[list[bytes]], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` for whose whole texts ``keeps`` is true, all columns kept.
+
+    Rows pass through Python batch by batch, so no more than a batch waits in memory.
+    """
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield part.filter(pa.array(keeps(utf8_texts(part.column(text_col))), pa.bool_()))
+
+    return docs.mapInArrow(batches, docs.schema)
+
+
 def squeeze(text: Column) -> Column:
     """``text`` without its blanks, tabs, line feeds, returns and form feeds; null is empty."""
     out = F.coalesce(text, F.lit(""))

@@ -10,19 +10,18 @@ from tickfold.llm.subwords import subword_buckets
 
 
 class SparseRows:
-    """A matrix given by its entries, multiplied with small dense ones from either side."""
+    """A matrix given by its entries in order of rows, multiplied with small dense ones from either side."""
 
     def __init__(self, rows: np.ndarray, cols: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
         self.shape = shape
-        self._by_row = self._sorted(rows, cols, values)
-        self._by_col = self._sorted(cols, rows, values)
+        self._by_row = self._grouped(rows, cols, values)
+        order = np.argsort(cols, kind="stable").astype(np.int32)
+        self._by_col = self._grouped(cols[order], rows[order], values[order])
 
     @staticmethod
-    def _sorted(keys: np.ndarray, others: np.ndarray, values: np.ndarray) -> tuple:
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
+    def _grouped(keys: np.ndarray, others: np.ndarray, values: np.ndarray) -> tuple:
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.array([], int)
-        return keys[starts], starts, others[order], values[order].astype(np.float32)
+        return keys[starts], starts, others, values
 
     def entries_by_column(self) -> np.ndarray:
         keys, starts, others, _ = self._by_col
@@ -97,7 +96,12 @@ def bag_of_subwords(texts: list[bytes], buckets: int, pairs: bool = False, paddi
         rows.append(np.full(len(distinct), i, np.int32))
         cols.append(distinct.astype(np.int32))
         values.append(share.astype(np.float32))
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.array([], kind)
+
+    def join(parts: list[np.ndarray], kind: type) -> np.ndarray:
+        whole = np.concatenate(parts) if parts else np.array([], kind)
+        parts.clear()  # frees the parts before the next ones are joined
+        return whole
+
     return SparseRows(join(rows, np.int32), join(cols, np.int32), join(values, np.float32), (len(texts), buckets))
 
 

@@ -14,6 +14,11 @@ from tokenizers import Tokenizer
 
 #: Parts a worker remembers before it starts afresh, about 160 bytes each.
 KNOWN_PARTS = 600_000
+#: The model spells each byte of a word as one letter.  Bytes without a printable one take those from 256 on, in order.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_LETTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+#: Letters below this one (Latin, Greek, Cyrillic) are letters to the library too.
+_KNOWN_LETTERS = "\u0530"
 
 
 class WordBpe:
@@ -50,8 +55,12 @@ class WordBpe:
             part = part.lower()
         found = self._known.get(part)
         if found is None:
-            if part.isalpha():
-                ids = [token.id for token in self._model.tokenize(part.decode())]
+            text = part.decode()
+            if not part.isascii():
+                text = self._tokenizer.normalizer.normalize_str(text)
+            if text.isalpha() and max(text) < _KNOWN_LETTERS:
+                spelt = text.encode().decode("latin-1").translate(_LETTERS)
+                ids = [token.id for token in self._model.tokenize(spelt)]
             else:
                 ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
             found = self._known[part] = pack(f"<{len(ids)}I", *ids)
