@@ -69,13 +69,17 @@ def final_outcomes(
     windows: DataFrame,
     limits: FoldLimits | None = None,
     days_per_pass: int | None = None,
+    count_all: bool = False,
 ) -> DataFrame:
-    """Every accounts row with its final state and per-action step counts.
+    """Every accounts row with its final state and numbers of buys and sells.
 
     ``accounts`` are typed accounts; ``windows`` come from ``history_windows``.
     Rows the fold did not touch keep their stored values and have null counts.
+    Idle and hold steps are counted with ``count_all`` only, as that means
+    visiting every window.
     """
-    result = fold(account_units(accounts), windows, "final", limits, days_per_pass=days_per_pass)
+    mode = "counted" if count_all else "final"
+    result = fold(account_units(accounts), windows, mode, limits, days_per_pass=days_per_pass)
     folded = result.select(
         *KEY,
         *_state_from_units(result),
@@ -173,7 +177,7 @@ def backtest_history(accounts: DataFrame, valid: DataFrame, interval_seconds: fl
 def backtest_summary(accounts: DataFrame, valid: DataFrame, interval_seconds: float = 8.0, price_scale: int = 2) -> DataFrame:
     """Per account: steps by action and the final cash, holding, basis and profit."""
     windows = history_windows(valid, interval_seconds, price_scale)
-    out = final_outcomes(accounts, windows)
+    out = final_outcomes(accounts, windows, count_all=True)
     zero = F.lit(0).cast("bigint")
     return out.select(
         "ticker",
@@ -288,28 +292,17 @@ def _grid(lo: float, hi: float, step: float) -> list[float]:
     return [round(lo + i * step, 4) for i in range(n + 1)]
 
 
-def threshold_sweep(
-    valid: DataFrame,
-    interval_seconds: float = 8.0,
-    price_scale: int = 2,
-    cash: float = 10_000.0,
-    buy_grid: tuple[float, float, float] = (0.10, 0.40, 0.05),
-    sell_grid: tuple[float, float, float] = (0.05, 0.40, 0.05),
-) -> DataFrame:
-    """Backtest a grid of (buy, sell) thresholds with a fresh account per ticker and pair.
+def fresh_accounts(tickers: DataFrame, cash: float, buy_grid: tuple, sell_grid: tuple) -> DataFrame:
+    """An account with nothing but ``cash`` for each ticker and (buy, sell) pair of the grids.
 
-    The grid is a fixed handful of pairs (56 by default), broadcast to the
-    tickers that have windows.
+    The grid is a fixed handful of pairs (56 by default), broadcast to the tickers.
     """
-    spark = valid.sparkSession
-    windows = history_windows(valid, interval_seconds, price_scale)
     pairs = [(b, s) for b in _grid(*buy_grid) for s in _grid(*sell_grid)]
-    grid = spark.createDataFrame(pairs, "buy double, sell double").select(
+    grid = tickers.sparkSession.createDataFrame(pairs, "buy double, sell double").select(
         F.col("buy").cast(MONEY_SQL).alias("buy"), F.col("sell").cast(MONEY_SQL).alias("sell")
     )
-    tickers = windows.select("ticker").distinct()
     zero = F.lit(0)
-    stand_ins = tickers.join(F.broadcast(grid), how="inner").select(
+    return tickers.join(F.broadcast(grid), how="inner").select(
         "ticker",
         F.format_string("buy=%s sell=%s", F.col("buy").cast("string"), F.col("sell").cast("string")).alias("user_name"),
         "buy",
@@ -321,6 +314,25 @@ def threshold_sweep(
         zero.cast("bigint").alias("time"),
         zero.cast(MONEY_SQL).alias("total_value"),
     )
+
+
+#: Cash of a fresh account, and lowest, highest and step of the thresholds tried on it.
+SWEEP_CASH = 10_000.0
+BUY_GRID = (0.10, 0.40, 0.05)
+SELL_GRID = (0.05, 0.40, 0.05)
+
+
+def threshold_sweep(
+    valid: DataFrame,
+    interval_seconds: float = 8.0,
+    price_scale: int = 2,
+    cash: float = SWEEP_CASH,
+    buy_grid: tuple[float, float, float] = BUY_GRID,
+    sell_grid: tuple[float, float, float] = SELL_GRID,
+) -> DataFrame:
+    """Backtest a grid of (buy, sell) thresholds with a fresh account per ticker and pair."""
+    windows = history_windows(valid, interval_seconds, price_scale)
+    stand_ins = fresh_accounts(windows.select("ticker").distinct(), cash, buy_grid, sell_grid)
     out = final_outcomes(stand_ins, windows)
     return out.select(
         "ticker", "buy", "sell", "cash", "numb_share", "total_value", "profit",

@@ -13,9 +13,10 @@ that, so the work is a fold.  Parallelism comes from accounts:
    that does not grow with the data; long histories are folded in passes of
    ``days_per_pass`` days, the state checkpointed between passes.
 3. ``cogroup(...).applyInArrow`` hands buckets of shards with their tickers'
-   windows to a Python worker as Arrow tables.  The worker steps all of the
-   shard's accounts at once per window with numpy, on BIGINT ten-thousandths,
-   so money stays exact.
+   windows to a Python worker as Arrow tables.  Where only signals matter, the
+   worker jumps from one to the next (``tickfold.operators.signals``).  Where
+   every window does, it steps all of the shard's accounts at once per window.
+   Both use numpy on BIGINT ten-thousandths, so money stays exact.
 
 A JVM ``aggregate`` lambda expresses the same fold but is interpreted row by row.
 """
@@ -31,6 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.operators import signals
 from tickfold.session import require_checkpoint_dir
 
 # Action codes inside the fold.
@@ -89,6 +91,18 @@ DAILY_SCHEMA = (
     "total_value_u bigint, profit_u bigint, previous_price_u bigint, time bigint"
 )
 
+TRADE_SCHEMA = (
+    "ticker string, user_name string, window_us bigint, time_new bigint, price_u bigint, is_buy boolean, "
+    "shares bigint, profit_u bigint"
+)
+
+POSITION_SCHEMA = (
+    "ticker string, user_name string, position bigint, opened_us bigint, closed_us bigint, buys bigint, "
+    "shares bigint, cost_u bigint, profit_u bigint"
+)
+
+SCORE_SCHEMA = "ticker string, user_name string, gain_u bigint, hold_gain_u bigint, drawdown_u bigint"
+
 
 @dataclass(frozen=True)
 class FoldLimits:
@@ -96,11 +110,13 @@ class FoldLimits:
 
     ``accounts_per_shard`` bounds the accounts a worker steps together;
     ``log_rows_per_group`` bounds the rows one group emits in log mode;
-    ``groups_per_call`` sizes the buckets of groups handed to one Python call.
+    ``groups_per_call`` and, in log mode, ``log_rows_per_call`` size the buckets
+    of groups handed to one Python call.
     """
 
     accounts_per_shard: int = 1024
-    log_rows_per_group: int = 1_000_000
+    log_rows_per_group: int = 500_000
+    log_rows_per_call: int = 2_000_000
     groups_per_call: int = 64
 
 
@@ -298,6 +314,25 @@ def _fold_daily(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
     return pa.concat_tables(tables).select(list(DAILY_COLUMNS))
 
 
+def _fold_scores(windows: pd.DataFrame, accounts: pd.DataFrame) -> pa.Table:
+    """What each account gained, what holding would have gained, and its largest fall in value."""
+    w = _sorted_windows(windows)
+    state = _State(accounts)
+    prices = w["price_u"].to_numpy()
+    held = state.shares + state.cash // int(prices[0])
+    first = peak = fall = value = None
+    for price, volume in zip(prices.tolist(), w["volume"].to_numpy().tolist()):
+        state.step(price, volume, 0, want_codes=False)
+        value = state.cash + state.profit + state.shares * price
+        if first is None:
+            first, peak, fall = value, value.copy(), np.zeros_like(value)
+        np.maximum(peak, value, out=peak)
+        np.maximum(fall, peak - value, out=fall)
+    cols = {name: pa.array(accounts[name].to_numpy(dtype=object), type=pa.string()) for name in ("ticker", "user_name")}
+    cols |= {"gain_u": pa.array(value - first), "hold_gain_u": pa.array(held * int(prices[-1] - prices[0])), "drawdown_u": pa.array(fall)}
+    return pa.table(cols)
+
+
 def _names(schema: str) -> tuple[str, ...]:
     return tuple(part.strip().split(" ")[0] for part in schema.replace("(18,4)", "").split(","))
 
@@ -324,9 +359,11 @@ def _shard(
         fit = F.greatest(F.lit(1), F.floor(F.lit(limits.log_rows_per_group) / F.col("_windows")))
         per_shard = F.least(per_shard, fit)
         acc_n = acc_n.join(win_n, "ticker")
+    else:
+        acc_n = acc_n.withColumn("_windows", F.lit(0))
     # One row per ticker; no hint, so adaptive execution broadcasts it only
     # when its measured size allows.
-    load = acc_n.select("ticker", "_accounts", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards"))
+    load = acc_n.select("ticker", "_accounts", "_windows", F.ceil(F.col("_accounts") / per_shard).cast("int").alias("_shards"))
     shards = load.select("ticker", "_shards")
     sharded_accounts = accounts.join(shards, "ticker").withColumn(
         "_shard", F.pmod(F.xxhash64("user_name"), F.col("_shards")).cast("int")
@@ -368,8 +405,20 @@ def _per_bucket(fold_one, schema: str):
     return run
 
 
+def _per_call(run_all, schema: str):
+    """Run ``run_all`` once for all groups of a bucket."""
+    empty = _empty_table(schema)
+
+    def run(windows: pa.Table, accounts: pa.Table) -> pa.Table:
+        if accounts.num_rows == 0 or windows.num_rows == 0:
+            return empty
+        return run_all(windows, accounts).select(empty.column_names).cast(empty.schema)
+
+    return run
+
+
 def _empty_table(schema: str) -> pa.Table:
-    types = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "decimal(18,4)": pa.decimal128(18, 4)}
+    types = {"boolean": pa.bool_(), "string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "decimal(18,4)": pa.decimal128(18, 4)}
     fields = [part.strip().split(" ") for part in schema.replace("(18,4)", "(18;4)").split(",")]
     fields = [(name, kind.replace(";", ",")) for name, kind in fields]
     return pa.table({name: pa.array([], type=types[kind]) for name, kind in fields})
@@ -381,11 +430,11 @@ def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits,
     # Python calls are costly per call, so (ticker, shard) groups travel in
     # hashed buckets; each call folds all groups of its bucket one by one.
     # The bucket count keeps a bucket near ``groups_per_call`` groups and
-    # gives every core work; it comes from the per-ticker load table, one
-    # small aggregate.
+    # ``log_rows_per_call`` rows, and gives every core work; it comes from the
+    # per-ticker load table, one small aggregate.
     n = fold_partitions(spark)
-    groups = load.agg(F.sum("_shards")).first()[0] or 0
-    buckets = max(n, -(-int(groups) // limits.groups_per_call))
+    groups, rows = load.agg(F.sum("_shards"), F.sum(F.col("_accounts") * F.col("_windows"))).first()
+    buckets = max(n, -(-int(groups or 0) // limits.groups_per_call), -(-int(rows or 0) // limits.log_rows_per_call))
     bucket = F.pmod(F.xxhash64("ticker", "_shard"), F.lit(buckets)).cast("int")
 
     def grouped(df: DataFrame, cols: tuple[str, ...]):
@@ -395,15 +444,25 @@ def _run(accounts: DataFrame, windows: DataFrame, mode: str, limits: FoldLimits,
 
     grouped_w = grouped(windows, WINDOW_UNIT_COLUMNS)
     grouped_a = grouped(accounts, ACCOUNT_UNIT_COLUMNS)
-    if mode == "final":
-        return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(_fold_final, FINAL_SCHEMA), FINAL_SCHEMA)
-    if mode == "daily":
-        return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(_fold_daily, DAILY_SCHEMA), DAILY_SCHEMA)
-
-    def fold_log(w: pd.DataFrame, a: pd.DataFrame) -> pa.Table:
-        return _fold_log(w, a, keep)
-
-    return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(fold_log, LOG_SCHEMA), LOG_SCHEMA)
+    if mode in _BY_SIGNAL:
+        whole, schema = _BY_SIGNAL[mode]
+        return grouped_w.cogroup(grouped_a).applyInArrow(_per_call(whole, schema), schema)
+    one, schema = _BY_WINDOW[mode]
+    each = (lambda w, a: one(w, a, keep)) if mode == "log" else one
+    return grouped_w.cogroup(grouped_a).applyInArrow(_per_bucket(each, schema), schema)
+
+
+_BY_SIGNAL = {
+    "final": (signals.final_states, FINAL_SCHEMA),
+    "trades": (signals.trade_rows, TRADE_SCHEMA),
+    "positions": (signals.positions, POSITION_SCHEMA),
+}
+_BY_WINDOW = {
+    "counted": (_fold_final, FINAL_SCHEMA),
+    "daily": (_fold_daily, DAILY_SCHEMA),
+    "scores": (_fold_scores, SCORE_SCHEMA),
+    "log": (_fold_log, LOG_SCHEMA),
+}
 
 
 def window_units(windows: DataFrame) -> DataFrame:
@@ -445,15 +504,25 @@ def fold(
 ) -> DataFrame:
     """Fold ``windows`` (see ``window_units``) over ``accounts`` (``ACCOUNT_UNIT_COLUMNS``).
 
-    ``mode`` is ``final`` (state and action counts after the last window),
-    ``log`` (one row per account and window, the state after the step; only
-    ``keep_actions`` are emitted) or ``daily`` (state at the last window of
-    each day the ticker traded).  Accounts whose ticker has no window are not
-    returned.
+    ``mode`` says what is returned:
+
+    - ``final``: state after the last window and numbers of buys and sells;
+    - ``counted``: the same with numbers of idle and hold steps, which takes longer;
+    - ``trades``: one row per step that changed an account's shares;
+    - ``positions``: one row per position, from first purchase to sale;
+    - ``scores``: gain, gain of holding and largest fall in value;
+    - ``daily``: state at the last window of each day the ticker traded;
+    - ``log``: one row per account and window, the state after the step; only
+      ``keep_actions`` are emitted.
+
+    Accounts whose ticker has no window are not returned.  ``positions`` and
+    ``scores`` look at the whole history at once, so they take no ``days_per_pass``.
     """
     limits = limits or FoldLimits()
-    if mode not in ("final", "log", "daily"):
+    if mode not in _BY_SIGNAL and mode not in _BY_WINDOW:
         raise ValueError(f"unknown fold mode {mode!r}")
+    if days_per_pass and mode in ("positions", "scores"):
+        raise ValueError(f"mode {mode!r} cannot be split into passes")
     keep = tuple(ACTION_NAMES.index(a) for a in keep_actions)
     chunks = _day_chunks(windows, days_per_pass)
     if chunks is None:
@@ -462,10 +531,11 @@ def fold(
     require_checkpoint_dir(accounts.sparkSession)
     state = accounts
     outputs: list[DataFrame] = []
+    states_only = mode in ("final", "counted")
     for lo, hi in chunks:
         part = windows.where(F.col("day").between(lo, hi))
-        final = _run(state, part, "final", limits, keep)
-        if mode != "final":
+        final = _run(state, part, mode if states_only else "final", limits, keep)
+        if not states_only:
             outputs.append(_run(state, part, mode, limits, keep).checkpoint(eager=True))
         # Accounts without a window in this pass carry their state unchanged.
         moved = final.join(
@@ -478,7 +548,7 @@ def fold(
             .unionByName(untouched.select(*ACCOUNT_UNIT_COLUMNS))
             .checkpoint(eager=True)
         )
-    if mode == "final":
+    if states_only:
         traded = windows.select("ticker").distinct()
         return state.join(traded, "ticker", "left_semi").select(*FINAL_COLUMNS)
     out = outputs[0]

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickfold.operators import accounts as acc_ops
 from tickfold.operators import backtest as bt
 from tickfold.operators import batch as step_ops
+from tickfold.operators import cleaning
 from tickfold.operators import generate as gen
+from tickfold.operators import judging
 from tickfold.operators import profiling as prof
 from tickfold.operators import reports as rep
 from tickfold.operators import ticks as tick_ops
+from tickfold.session import work_path
 from tickfold.sources import archives as arch
 from tickfold.sources import messages as msg
 from tickfold.sources import tables
@@ -71,6 +74,13 @@ def conflate_ticks(
     return tick_ops.conflate_ticks(_valid(spark, root), interval_seconds, price_scale)
 
 
+def clean_tick_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ticks without misprints; the removed ones are stored under the work folder."""
+    kept, removed = cleaning.clean_tick_prices(_valid(spark, root))
+    removed.write.parquet(work_path(spark, "misprints"))
+    return kept
+
+
 def ticker_trade_counts(spark: SparkSession, root: str) -> DataFrame:
     return tick_ops.ticker_trade_counts(_valid(spark, root))
 
@@ -216,6 +226,18 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return bt.threshold_sweep(_valid(spark, root), INTERVAL, PRICE_SCALE)
 
 
+def round_trips(spark: SparkSession, root: str) -> DataFrame:
+    return judging.round_trips(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
+def strategy_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return judging.strategy_scorecard(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
+def walk_forward_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    return judging.walk_forward_thresholds(_valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
 def ticker_account_load(spark: SparkSession, root: str) -> DataFrame:
     valid = _valid(spark, root)
     windows = tick_ops.conflate_ticks(valid, INTERVAL, PRICE_SCALE)
@@ -293,6 +315,10 @@ def duplicate_users(spark: SparkSession, root: str) -> DataFrame:
     return acc_ops.duplicate_users(_accounts(spark, root))
 
 
+def repair_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.repair_accounts(_accounts(spark, root), tables.graph_points(spark, root))
+
+
 def validate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return acc_ops.validate_accounts(_accounts(spark, root))
 
@@ -324,10 +350,10 @@ def one_metric_series(spark: SparkSession, root: str, metric: str = "profit") ->
     return rep.one_metric_series(tables.graph_points(spark, root), metric)
 
 
-__all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_") and value.__module__ == __name__]
-
-
 def user_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard of everyone who sent a sign-up request."""
     users = tables.registrations(spark, root).where("user_name != ''")
     return rep.user_dashboard(users, tables.directory(spark, root), _accounts(spark, root), tables.graph_points(spark, root))
+
+
+__all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_") and value.__module__ == __name__]
