@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import account, accounts, as_set, packed, valid_ticks
 from tickfold.operators import backtest as bt
-from tickfold.operators import judging
+from tickfold.operators import judging, signals
 from tickfold.operators.fold import FoldLimits
 
 
@@ -41,7 +41,10 @@ def _logs(market):
     return {key: (stored[key], sorted(log, key=lambda r: r["step"])) for key, log in logs.items()}
 
 
-def test_jumping_equals_stepping(market):
+@pytest.mark.parametrize("walk_from", [64, 1])
+def test_jumping_equals_stepping(market, monkeypatch, walk_from):
+    monkeypatch.setattr(signals, "_WALK_ACCOUNTS", walk_from)
+    monkeypatch.setattr(signals, "_WALK_WINDOWS", walk_from)
     people, ticks = market
     windows = bt.history_windows(ticks)
     cols = ["ticker", "user_name", "cash", "numb_share", "previous_price", "profit", "time", "total_value", "n_buy", "n_sell"]

@@ -3,9 +3,12 @@
 Between two signals nothing about an account changes, and only a few windows in a
 hundred are signals.  The next one is the first window with volume whose price lies
 below ``anchor - buy`` or above ``anchor + sell``.  A tree of lowest and highest prices
-over the windows finds it in a number of steps that grows with the logarithm of the
-distance.  All accounts of a call take their steps together, whatever their tickers, so
-thousands of tickers with a few windows each cost no more than one.
+over the windows finds it in a few steps, as each looks at 16 nodes at once.  All
+accounts of a call take their steps together, whatever their tickers, so thousands of
+tickers with a few windows each cost no more than one.
+
+Where many accounts share many windows, nearly every window is a signal for one of them.
+There the accounts walk through the windows side by side instead.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _NEVER = 1 << 62
+_BITS = 4
+_WIDTH = 1 << _BITS
+#: Accounts and windows of a ticker from which on its accounts walk instead of searching.
+_WALK_ACCOUNTS, _WALK_WINDOWS = 64, 1000
 
 
 @dataclass
@@ -42,26 +49,29 @@ class Outcome:
 
 
 class _PriceTree:
-    """Lowest and highest price of each aligned run of 1, 2, 4, ... windows, in one array per side."""
+    """Lowest and highest price of each aligned run of 1, 16, 256, ... windows, in one array per side."""
 
     def __init__(self, prices: np.ndarray, volumes: np.ndarray):
         low, high = np.where(volumes != 0, prices, _NEVER), np.where(volumes != 0, prices, -_NEVER)
-        lows, highs = [low], [high]
-        while len(low) > 1:
-            if len(low) % 2:
-                low, high = np.append(low, _NEVER), np.append(high, -_NEVER)
-            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+        lows, highs = [], []
+        while True:
+            rest = -len(low) % _WIDTH
+            low, high = np.pad(low, (0, rest), constant_values=_NEVER), np.pad(high, (0, rest), constant_values=-_NEVER)
             lows.append(low)
             highs.append(high)
+            if len(low) <= _WIDTH:
+                break
+            low, high = low.reshape(-1, _WIDTH).min(1), high.reshape(-1, _WIDTH).max(1)
         self.offsets = np.r_[0, np.cumsum([len(part) for part in lows])]
-        self.low, self.high = np.concatenate(lows), np.concatenate(highs)
-
+        self.low, self.high = (np.concatenate(side).reshape(-1, _WIDTH) for side in (lows, highs))
 
-def _next_run(run: np.ndarray, level: np.ndarray) -> None:
-    """Go up a level where two runs end together."""
-    up = (run & 1) == 0
-    run[up] >>= 1
-    level += up
+    def first_outside(self, level: np.ndarray, run: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first run from ``run`` to the end of its sixteen that leaves [low, high], or the sixteen's end."""
+        row, place = self.offsets[level] + run >> _BITS, run & _WIDTH - 1
+        outside = (self.low[row] < low[:, None]) | (self.high[row] > high[:, None])
+        outside &= place[:, None] <= np.arange(_WIDTH)
+        first = outside.argmax(1)
+        return run - place + np.where(outside[np.arange(len(run)), first], first, _WIDTH)
 
 
 def _first_at(times: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -83,6 +93,43 @@ def _groups(windows: pa.Table, accounts: pa.Table) -> tuple[np.ndarray, np.ndarr
     return numbers[: windows.num_rows], numbers[windows.num_rows :]
 
 
+def _walk(accounts: np.ndarray, start: np.ndarray, end: np.ndarray, tree: _PriceTree, low: np.ndarray, high: np.ndarray, trade) -> None:
+    """Take accounts of one ticker through its windows, all at the same one."""
+    first, last = start[accounts], end[accounts]
+    same = first.min() == first.max() and last.min() == last.max()
+    lows, highs = tree.low.ravel(), tree.high.ravel()
+    below, above = low[accounts], high[accounts]
+    for at in range(first.min(), last.max()):
+        outside = (below > lows[at]) | (above < highs[at])
+        if not same:
+            outside &= (first <= at) & (at < last)
+        hit = np.flatnonzero(outside)
+        if len(hit):
+            a = accounts[hit]
+            trade(a, np.full(len(a), at))
+            below[hit], above[hit] = low[a], high[a]
+
+
+def _search(accounts: np.ndarray, start: np.ndarray, end: np.ndarray, tree: _PriceTree, low: np.ndarray, high: np.ndarray, trade) -> None:
+    """Take each account from signal to signal, whatever its ticker."""
+    run, last = start[accounts], end[accounts]
+    level = np.zeros(len(accounts), np.int64)
+    while len(accounts):
+        at = tree.first_outside(level, run, low[accounts], high[accounts])
+        hit = at >> _BITS == run >> _BITS
+        found = hit & (level == 0) & (at < last)
+        if found.any():
+            trade(accounts[found], at[found])
+        run = at + found  # the search goes on behind a signal
+        deeper = hit & (level > 0)
+        up = ((run & _WIDTH - 1) == 0) & ~deeper
+        run = np.where(deeper, run << _BITS, np.where(up, run >> _BITS, run))
+        level = level + up - deeper
+        going = run << _BITS * level < last
+        if not going.all():
+            accounts, run, level, last = (x[going] for x in (accounts, run, level, last))
+
+
 def run_strategies(windows: pa.Table, accounts: pa.Table, with_trades: bool = False) -> Outcome:
     """Apply the strategy of every account to the windows of its (ticker, shard), in time order.
 
@@ -101,43 +148,30 @@ def run_strategies(windows: pa.Table, accounts: pa.Table, with_trades: bool = Fa
     start = _first_at(w["window_us"], start, end, accounts["from_us"].to_numpy())
     end = _first_at(w["window_us"], start, end, accounts["until_us"].to_numpy())
     tree = _PriceTree(prices, w["volume"])
+    low, high = anchor - buy, anchor + sell
     trades: list[tuple] = []
 
-    one = np.flatnonzero(start < end)  # accounts still searching, and the run of windows each looks at
-    run, level, last = start[one].copy(), np.zeros(len(one), np.int64), end[one]
-    low, high = anchor[one] - buy[one], anchor[one] + sell[one]
-    while len(one):
-        at = tree.offsets[level] + run
-        hit = (tree.low[at] < low) | (tree.high[at] > high)
-        found = hit & (level == 0)
-        if found.any():
-            a, at = one[found], run[found]
-            price = prices[at]
-            is_buy = price < low[found]
-            q = np.where(is_buy, cash[a] // np.where(is_buy, price, 1), 0)
-            sold, cost = np.where(is_buy, 0, shares[a]), q * price
-            gained = np.where(is_buy, 0, shares[a] * price - basis[a])
-            if with_trades and (moved := (q != 0) | (sold != 0)).any():
-                trades.append(tuple(x[moved] for x in (a, at, q - sold, gained, shares[a], basis[a])))
-            cash[a] += np.where(is_buy, -cost, basis[a])
-            basis[a] = np.where(is_buy, basis[a] + cost, 0)
-            shares[a] += q - sold
-            profit[a] += gained
-            anchor[a], time[a] = price, times[at]
-            n_buy[a] += is_buy
-            n_sell[a] += ~is_buy
-            low[found], high[found] = price - buy[a], price + sell[a]
-        deeper = hit & ~found
-        run[deeper] <<= 1
-        level[deeper] -= 1
-        ahead = ~deeper
-        run[ahead] += 1
-        next_run, next_level = run[ahead], level[ahead]
-        _next_run(next_run, next_level)
-        run[ahead], level[ahead] = next_run, next_level
-        going = run << level < last
-        if not going.all():
-            one, run, level, last, low, high = (x[going] for x in (one, run, level, last, low, high))
+    def trade(a: np.ndarray, at: np.ndarray) -> None:
+        """Apply the signals that accounts ``a`` meet at windows ``at``."""
+        price, money, held, cost = prices[at], cash[a], shares[a], basis[a]
+        is_buy = price < low[a]
+        q = np.where(is_buy, money // price, -held)  # shares bought, or all sold
+        gained = np.where(is_buy, 0, held * price - cost)
+        if with_trades and (moved := q != 0).any():
+            trades.append(tuple(x[moved] for x in (a, at, q, gained, held, cost)))
+        paid = np.where(is_buy, q * price, -cost)
+        cash[a], basis[a], shares[a] = money - paid, cost + paid, held + q
+        profit[a] += gained
+        anchor[a], time[a] = price, times[at]
+        n_buy[a] += is_buy
+        n_sell[a] += ~is_buy
+        low[a], high[a] = price - buy[a], price + sell[a]
+
+    members = np.bincount(group, minlength=len(group) and group.max() + 1)[group]
+    walks = (members >= _WALK_ACCOUNTS) & (end - start >= _WALK_WINDOWS)
+    for one in np.unique(group[walks]):
+        _walk(np.flatnonzero(walks & (group == one)), start, end, tree, low, high, trade)
+    _search(np.flatnonzero((start < end) & ~walks), start, end, tree, low, high, trade)
     made = None
     if with_trades:
         empty = (np.zeros(0, np.int64),) * 6
