@@ -36,6 +36,9 @@ RECORDS = [
     (20, '[93000123456789,"AAA",100,20.125000000000004]', True),
     (21, '[93000123456789,"AAA",100,20.1250000000000000000000000000001]', True),
     (22, '["' + "x" * 1_000_000 + '","AAA",100,20.1]', False),
+    (23, '["093000123456789","AAA",100,20.1]', False),
+    (24, '[93000123456789,"AAA","007",20.1]', False),
+    (25, '[93000123456789,"AAA",100,0.0000000000000000000020125e22]', True),
 ]
 
 
@@ -56,7 +59,7 @@ def test_decode_and_rejects_partition_every_message(spark):
     assert (g0["time_new"], g0["ticker"], g0["volume"], str(g0["price"])) == (93000123456789, "AAA", 100, "20.1200")
     assert g0["ts"] == dt.datetime(2026, 3, 2, 9, 30, 0, 123456)
     assert g0["trade_date"] == dt.date(2026, 3, 2)
-    assert good[1]["price"] == g0["price"]
+    assert good[1]["price"] == good[25]["price"] == g0["price"]
     assert good[2]["ticker"] == "Aé B"
     assert str(good[20]["price"]) == str(good[21]["price"]) == "20.1300"  # above the tie, by however little
     assert bad[22]["value"] == RECORDS[22][1]

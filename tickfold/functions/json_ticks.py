@@ -28,7 +28,7 @@ _ARRAY = rf"\[{_ELEMENT},{_ELEMENT},{_ELEMENT},{_ELEMENT}\]"
 # optional envelope tail.  Whether head and tail pair up is checked apart.
 EITHER_FORM = rf"\A{_WS}(\{{{_WS}{_STRING}{_WS}:{_WS})?{_ARRAY}({_WS}\}})?{_WS}\z"
 
-_DIGITS = r"\A[0-9]+\z"
+_DIGITS = r"\A(?:0|[1-9][0-9]*)\z"
 _DECIMAL = rf"\A{_NUMBER}\z"
 
 
@@ -68,9 +68,11 @@ def decimal_text(text: Column) -> Column:
     """A JSON number as a decimal, else null.
 
     Twenty decimals are kept as written.  If more follow that are not all zero, a 1
-    stands for them, so that later rounding never takes the number for a tie.
+    stands for them, so that later rounding never takes the number for a tie.  With an
+    exponent the decimals may move to the front, so such numbers stay whole.
     """
     short = F.regexp_replace(text, r"(\.[0-9]{20})[0-9]*[1-9][0-9]*", "$11")
+    short = F.when(text.rlike("[eE]"), text).otherwise(short)
     return F.when(text.rlike(_DECIMAL), short.try_cast("decimal(38,24)"))
 
 
