@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm.texts import squeeze
+from tickfold.llm.texts import sent_if_small, squeeze
 from tickfold.session import require_checkpoint_dir
 
 PAGE_BITS = 1 << 15
@@ -24,6 +24,8 @@ BITS_A_ROW = 16
 #: (256 MB).  Past about a hundred million rows it fills up, more rows are grouped, and
 #: the result stays the same.
 MOST_PAGES = 1 << 16
+#: Up to so many dropped rows (25 MB) are sent to all executors; more are joined.
+BROADCAST_ROWS = 250_000
 _PROBES = 3
 
 
@@ -122,6 +124,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without a doc_id stay unless a row with one has the same text.
     """
-    gone = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("gone_id")) & (F.sha2(squeeze(docs["text"]), 256) == F.col("gone_text"))
+    found = exact_duplicates(docs).filter("not kept")
+    gone = sent_if_small(found.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct(), BROADCAST_ROWS)
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.sha2(squeeze(docs["text"]), 256) == gone["gone_text"])
     return docs.join(gone, same, "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.components import connected_components
-from tickfold.llm.texts import map_texts
+from tickfold.llm.texts import map_texts, sent_if_small
 from tickfold.session import require_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -40,6 +40,9 @@ DEVIATIONS = 5
 FIRST_PARTNERS = 3
 #: Up to so many doc_ids (8 MB) are sent to all executors to pick out texts; more are joined.
 BROADCAST_IDS = 1_000_000
+#: Buckets with more pairs between groups than this are compared block by block, of so many sets each.
+BUCKET_PAIRS = 2_000
+BLOCK_SETS = 1024
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 64, REGISTERS, np.uint64) | np.uint64(1)
 _ELEMENTS = 256
 
@@ -136,25 +139,69 @@ def _likely(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(batches, "a bigint, b bigint, similarity double")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """(a, b) of those ``pairs`` whose whole shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    firsts = ends.join(sets, "node").select(F.col("first_id").alias("doc_id")).distinct().checkpoint()
-    if firsts.count() <= BROADCAST_IDS:
-        firsts = F.broadcast(firsts)
+def _whole_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, shingles) of the given sets, made anew from their texts."""
+    firsts = sent_if_small(nodes.join(sets, "node").select(F.col("first_id").alias("doc_id")).distinct(), BROADCAST_IDS)
     texts = docs.select("doc_id", "text").join(firsts, "doc_id", "left_semi")
 
     def rows(ids: list, texts: list[bytes]) -> dict[str, list]:
         found = [shingle_set(text, shingle_words) for text in texts]
         return {"node": [_node(s) for s in found], "shingles": [s.view(np.int64) for s in found]}
 
-    full = map_texts(texts, rows, "node bigint, shingles array<bigint>").checkpoint()
+    return map_texts(texts, rows, "node bigint, shingles array<bigint>").checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """(a, b) of those ``pairs`` whose whole shingle sets are similar enough."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    full = _whole_sets(ends, sets, docs, shingle_words)
     side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     similar = 100 * common >= least_percent * (F.size("of_a") + F.size("of_b") - common)
     return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").filter(similar).select("a", "b").distinct().checkpoint()
 
 
+def _block_links(few: pa.Table, members: pa.Table, least_percent: int) -> pa.Table:
+    """Links of one block of sets with another one; every pair's common shingles are counted, none becomes a row."""
+    full = members.column("shingles").combine_chunks()
+    values, codes = np.unique(full.flatten().to_numpy(), return_inverse=True)
+    sizes = full.value_lengths().to_numpy().astype(np.int64)
+    starts, marked = sizes.cumsum() - sizes, np.zeros(len(values), np.int64)
+    nodes, groups = (members.column(c).to_numpy() for c in ("node", "component"))
+    found: list[tuple[int, int]] = []
+    for node, group, shingles in zip(few.column("node").to_pylist(), few.column("component").to_pylist(), few.column("shingles"), strict=True):
+        own = shingles.values.to_numpy()
+        place = np.minimum(np.searchsorted(values, own), len(values) - 1)
+        known = place[values[place] == own]
+        marked[known] = 1
+        common = np.add.reduceat(marked[codes], starts)
+        marked[known] = 0
+        linked = (100 * common >= least_percent * (len(own) + sizes - common)) & (groups != group)
+        found += [(node, other) for other in nodes[linked].tolist()]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _links_in_blocks(split: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """Links between the groups of large buckets."""
+    full = _whole_sets(split.select("node").distinct(), sets, docs, shingle_words)
+    rows = split.join(full, "node").withColumns({
+        "few_blocks": F.ceil(F.col("few") / BLOCK_SETS).cast("int"), "blocks": F.ceil(F.col("members") / BLOCK_SETS).cast("int"),
+    })
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["key", "few_block", "block", "node", "component", "shingles"]
+    left = rows.filter("component != largest").withColumn("few_block", own("few_blocks")).withColumn("block", every("blocks")).select(columns)
+    right = rows.withColumn("block", own("blocks")).withColumn("few_block", every("few_blocks")).select(columns).toDF(*columns)
+
+    def compare(few: pa.Table, members: pa.Table) -> pa.Table:
+        if not few.num_rows or not members.num_rows:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        return _block_links(few, members, least_percent)
+
+    keys = columns[:3]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a bigint, b bigint").distinct().checkpoint()
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -196,22 +243,31 @@ def _groups(sets: DataFrame, docs: DataFrame, shingle_words: int, least_percent:
     label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     later = ranked.filter(F.col("rank") > FIRST_PARTNERS).join(label("a"), "a", "left").join(label("b"), "b", "left")
     later = later.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    rest = later.unionByName(_likely(_between_groups(shared.filter("size > 2"), groups, close), met, least_percent).select("a", "b"))
+    split = _split_buckets(shared.filter("size > 2"), groups)
+    large = F.col("few") * F.col("members") > BUCKET_PAIRS
+    rest = later.unionByName(_likely(_between_groups(split.filter(~large), close), met, least_percent).select("a", "b"))
     more = _verified(rest.distinct().checkpoint(), met, docs, shingle_words, least_percent)
-    return connected_components(found.unionByName(more))
+    links = found.unionByName(more)
+    if not (hot := split.filter(large)).isEmpty():
+        links = links.unionByName(_links_in_blocks(hot, met, docs, shingle_words, least_percent))
+    return connected_components(links)
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame, close) -> DataFrame:
-    """Pairs of one bucket that lie in different groups.
+def _split_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, n, component, largest, few, members) of buckets whose sets lie in several groups.
 
-    One end always lies outside the bucket's largest group, so a bucket full of near
-    copies of one text takes no work in proportion to the square of its size.
+    ``few`` counts the sets outside the bucket's largest group.  Pairs between groups have
+    one end there at least, so a bucket full of linked near copies takes no further work.
     """
     labelled = shared.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component")).checkpoint()
-    counts = labelled.groupBy("key", "component").agg(F.count("*").alias("members"))
-    largest = counts.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("parts"))
-    largest = largest.filter("parts > 1").select("key", F.col("largest.component").alias("largest"))
-    split = labelled.join(largest, "key").checkpoint()
+    counts = labelled.groupBy("key", "component").agg(F.count("*").alias("own"))
+    buckets = counts.groupBy("key").agg(F.max(F.struct("own", "component")).alias("largest"), F.sum("own").alias("members"))
+    buckets = buckets.withColumn("few", F.col("members") - F.col("largest.own")).filter("few > 0")
+    return labelled.join(buckets.select("key", F.col("largest.component").alias("largest"), "few", "members"), "key").checkpoint()
+
+
+def _between_groups(split: DataFrame, close) -> DataFrame:
+    """Pairs (a, b) of one bucket that lie in different groups."""
     few = split.filter("component != largest").select("key", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("own"))
     apart = (F.col("own") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("node")))
     return few.join(split, "key").filter(apart & close(F.col("m"), F.col("n"))).select("a", F.col("node").alias("b")).distinct()

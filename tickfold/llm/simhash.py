@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tickfold.llm.components import connected_components
 from tickfold.llm.golay import segment_keys
-from tickfold.llm.texts import map_texts
+from tickfold.llm.texts import map_texts, sent_if_small
 from tickfold.session import require_checkpoint_dir
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
+#: Up to so many doc_ids (8 MB) are sent to all executors to drop their documents; more are joined.
+BROADCAST_IDS = 1_000_000
 _QUARTER = 16
 
 #: Byte value to eight counters of one byte each, the n-th one the n-th bit.
@@ -138,5 +140,5 @@ def drop_near_duplicates(
     Rows without a doc_id stay.
     """
     found = near_duplicates(docs, shingle_words, max_distance)
-    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("extra_id"), "left_anti")
+    extra = sent_if_small(found.filter("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct(), BROADCAST_IDS)
+    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")

@@ -60,6 +60,15 @@ def filter_by_text(docs: DataFrame, keeps: Callable[[list[bytes]], np.ndarray],
     return docs.mapInArrow(batches, docs.schema)
 
 
+def sent_if_small(rows: DataFrame, most: int) -> DataFrame:
+    """``rows``, saved, and to be sent to all executors in joins if they number ``most`` at most.
+
+    So texts joined with them stay where they are.  With more rows Spark shuffles both sides.
+    """
+    saved = rows.checkpoint()
+    return F.broadcast(saved) if saved.count() <= most else saved
+
+
 def squeeze(text: Column) -> Column:
     """``text`` without its blanks, tabs, line feeds, returns and form feeds; null is empty."""
     out = F.coalesce(text, F.lit(""))
