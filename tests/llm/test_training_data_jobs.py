@@ -182,6 +182,42 @@ def test_licences_are_told_apart_in_their_usual_wordings(spark):
     assert {cases[i][0]: got.get(i, set()) for i in range(len(cases))} == {text: {name} - {None} for text, name in cases}
 
 
+def test_only_licences_that_are_there_are_reported(spark):
+    cases = {
+        "Under the terms of the GNU General Public License v3. For the GNU Lesser General Public License v2.1 see elsewhere": {"GPL-3.0", "LGPL-2.1"},
+        "Under the GNU General Public License version 3. It replaces GNU license version 2 and others": {"GPL-3.0"},
+        "under the Apache License, Version 2.0 or the MIT license": {"Apache-2.0", "MIT"},
+        "SPDX-License-Identifier: MIT": {"MIT"},
+    }
+    got = {}
+    for row in license_scan.scan_licenses(_docs(spark, list(cases))).collect():
+        got.setdefault(row["doc_id"], set()).add(row["license"])
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_notices_and_edited_texts_equal_plain_search(spark):
+    """Texts of few different words, so that phrases of notices turn up in the wrong order too."""
+    pick = random.Random(5)
+    notices = {f"n{i}": " ".join(pick.choices("abc", k=3 + i % 4)) for i in range(12)}
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [" ".join(pick.choices("abc", k=pick.choice([2, 9, 40]))) for _ in range(60)]
+    edited = []
+    for _ in range(40):
+        some = long.split()
+        some[pick.randrange(60)] = "other"
+        edited.append("a " * pick.randrange(30) + " ".join(some) + " b" * pick.randrange(30))
+    want = {(i, name) for i, text in enumerate(texts) for name, notice in notices.items() if f" {notice} " in f" {text} "}
+    want |= {(len(texts) + i, "long") for i in range(len(edited))}
+    want |= {(len(texts) + i, n) for i, text in enumerate(edited) for n, notice in notices.items() if f" {notice} " in f" {text} "}
+    found = license_scan.scan_licenses(_docs(spark, texts + edited), notices | {"long": long}).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == want
+    for r in found:
+        if r["license"] != "long":
+            words = (texts + edited)[r["doc_id"]].split()
+            notice = notices[r["license"]].split()
+            assert words[r["first_word"] : r["first_word"] + len(notice)] == notice
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, "a", "find", '{ "n": 1, "q": "x" }'), (1, "b", "find", '{"q":"$result:a"}'), (1, "c", "find", '{"q":5,"z":1}'),

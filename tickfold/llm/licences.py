@@ -35,7 +35,7 @@ NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
 }
 #: What stands before a name; the verb before "under" may be any.
-OPENINGS = ("under", "under the", "under a", "under an", "terms of the", "license")
+OPENINGS = ("under", "the", "under the", "under a", "under an", "terms of the", "license")
 #: Names too short to mean a licence without its verb.
 BARE = {"MIT": "MIT", "BSD": "BSD", "GPL-2.0": "GPLv2", "GPL-3.0": "GPLv3", "LGPL-3.0": "LGPLv3", "AGPL-3.0": "AGPLv3", "CC0-1.0": "CC0"}
 VERBS = ("licensed", "released", "distributed", "available", "published")
@@ -184,7 +184,9 @@ TEXTS = {
 def _notices(license: str) -> list[str]:
     named = [f"{opening} {name}" for name in NAMES[license] for opening in OPENINGS]
     bare = [f"{verb} under {the}{BARE[license]}" for verb in VERBS for the in ("", "the ")] if license in BARE else []
-    return [*named, *bare]
+    # "BSD" alone is no identifier, but the beginning of several.
+    tag = [] if license == "BSD" else [f"SPDX-License-Identifier: {license}"]
+    return [*named, *bare, *tag]
 
 
 #: All wordings by licence.

@@ -7,7 +7,8 @@ is indexed.  So an exact copy always shares a window with its template.  A docum
 with a hit is verified by the share of a template's shingles it really contains.
 
 One other word makes another licence of a short notice, so a notice must be there whole.
-It is one window of three-word shingles, found by its smallest hash.
+It is one window of three-word shingles, found by its smallest hash.  Then a window of
+its length must have the same shingles in the same order.
 """
 
 from __future__ import annotations
@@ -73,6 +74,14 @@ def _window_minima(tiles: Column, mask: int) -> Column:
     return F.zip_with(tiles, next_tiles, lambda a, b: reorder(F.least(reorder(a), reorder(b))))
 
 
+def _notice_start() -> Column:
+    """Place in ``phrases`` from which all of ``wanted`` follow in order, from 1; null if there is none."""
+    places = F.sequence(F.lit(1), F.greatest(F.size("phrases"), F.lit(1)))
+    same_first = lambda at: F.get("phrases", at - 1) == F.get("wanted", F.lit(0))
+    same = lambda at: same_first(at) & (F.slice("phrases", at, F.size("wanted")) == F.col("wanted"))
+    return F.get(F.filter(places, same), F.lit(0))
+
+
 def _among(hashes: Column, keys: list[int]) -> Column:
     return F.filter(hashes, lambda x: x.isin(keys))
 
@@ -94,7 +103,7 @@ def _index(spark: SparkSession, templates: dict[str, str | list[str]]) -> tuple[
 
     for row in rows:
         if row["phrases"] and len(row["shingles"]) < LEAST_SHINGLES:
-            add(_NOTICE, min(row["phrases"]), row["license"], True, list(set(row["phrases"])), [])
+            add(_NOTICE, min(row["phrases"]), row["license"], True, row["phrases"], [])
     for license, shingles, own in long:
         similar = [other for name, _, other in long if name != license and 2 * len(own & other) >= len(own)]
         apart = [list(own - other) for other in similar if own - other]
@@ -128,11 +137,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str | list[str]] | None
     pairs = hits.select("doc_id", "shingles", "phrases", F.explode("hits").alias("key")).join(F.broadcast(index), "key")
     present = lambda some: F.size(F.array_intersect("has", some)) >= LEAST_APART * F.size(some)
     return (
-        pairs.withColumn("has", F.when(F.col("notice"), F.col("phrases")).otherwise(F.col("shingles")))
-        .withColumn("shared", F.array_intersect("has", "wanted"))
-        .withColumn("contained", F.size("shared") / F.size("wanted"))
-        .filter((F.col("contained") >= F.when(F.col("notice"), 1.0).otherwise(LEAST_CONTAINED)) & F.forall("apart", present))
-        .withColumn("first_word", F.array_position("has", F.get("shared", F.lit(0))) - 1)
+        pairs.withColumn("has", F.col("shingles"))
+        .withColumn("start", F.when(F.col("notice"), _notice_start()))
+        .withColumn("shared", F.when(~F.col("notice"), F.array_intersect("has", "wanted")))
+        .withColumn("contained", F.when(F.col("notice"), F.when(F.col("start").isNotNull(), 1.0)).otherwise(F.size("shared") / F.size("wanted")))
+        .filter((F.col("contained") >= LEAST_CONTAINED) & F.forall("apart", present))
+        .withColumn("first_word", F.coalesce("start", F.array_position("has", F.get("shared", F.lit(0)))) - 1)
         .groupBy("doc_id", "license")
         .agg(F.max("contained").alias("contained"), F.min("first_word").alias("first_word"))
     )
