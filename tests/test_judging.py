@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import account, accounts, as_set, packed, valid_ticks
 from tickfold.operators import backtest as bt
 from tickfold.operators import judging, signals
+from tickfold.operators.ticks import window_start
 from tickfold.operators.fold import FoldLimits
 
 
@@ -103,3 +104,39 @@ def test_thresholds_of_one_week_are_tested_on_the_next(market):
             want.add((ticker, week, *pair, past[pair], now[pair], max(now.values())))
     assert want and all(isinstance(w[4], Decimal) for w in want)
     assert as_set(judging.walk_forward_thresholds(ticks, **grids)) == want
+
+
+def test_orders_are_compared_with_the_market(market):
+    accounts, ticks = market
+    orders, volume = {}, {}
+    for (ticker, _), (before, log) in _logs(market).items():
+        shares = before["numb_share"]
+        for r in log:
+            if r["numb_share"] != shares:
+                orders.setdefault((ticker, r["window_start"]), []).append(r["numb_share"] - shares)
+            shares = r["numb_share"]
+    keyed = bt.strategy_ticks(ticks).withColumn("start", window_start("ts", 8.0))
+    for r in keyed.groupBy("ticker", "start").agg(F.sum("volume").alias("volume")).collect():
+        volume[r["ticker"], r["start"]] = r["volume"]
+    want = set()
+    for key, moved in orders.items():
+        total = sum(map(abs, moved))
+        bought = sum(m for m in moved if m > 0)
+        want.add((*key, len(moved), bought, total - bought, volume[key], max(total - volume[key], 0)))
+    assert want and as_set(judging.fill_capacity(*market)) == want
+
+
+def test_every_starting_day_equals_a_backtest_of_its_own(market):
+    accounts, ticks = market
+    last = {r["ticker"]: r["price"] for r in bt.conflate(bt.strategy_ticks(ticks)).orderBy("ts").collect()}
+    zero = {c: F.lit(0).cast(accounts.schema[c].dataType) for c in ("numb_share", "previous_price", "profit", "time", "total_value")}
+    fresh = bt.complete(accounts).withColumn("cash", (F.col("cash") + F.col("total_value")).cast("decimal(18,4)")).withColumns(zero)
+    gains = {}
+    for day, in ticks.select("trade_date").distinct().orderBy("trade_date").collect():
+        rest = ticks.filter(F.col("trade_date") >= day)
+        on_day = fresh.join(bt.strategy_ticks(ticks).filter(F.col("trade_date") == day).select("ticker"), "ticker", "left_semi")
+        for r in bt.strategy_backtest(on_day, rest).collect():
+            gain = r["profit"] + r["numb_share"] * last[r["ticker"]] - r["total_value"]
+            gains.setdefault((r["ticker"], r["user_name"]), []).append((gain, day))
+    want = {(*k, len(g), sum(x < 0 for x, _ in g), min(g)[0], max(g)[0], min(g)[1]) for k, g in gains.items()}
+    assert want and as_set(judging.entry_day_risk(*market)) == want

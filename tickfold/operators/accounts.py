@@ -150,6 +150,35 @@ def stale_accounts(accounts: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_directory(accounts: DataFrame, directory: DataFrame) -> DataFrame:
+    """What makes accounts and directory agree again, one row per user of either.
+
+    The account on the directory's ticker stays and the user's others go; without one,
+    the directory takes the ticker of an only account.  ``ticker`` is the directory's
+    afterwards.  Other users are ``unresolved``, as nothing tells which account is current.
+    """
+    held = accounts.groupBy("user_name").agg(F.sort_array(F.collect_list("ticker")).alias("_held"))
+    both = directory.select("user_name", "ticker").join(held, "user_name", "full")
+    has = F.coalesce(F.array_contains("_held", F.col("ticker")), F.lit(False))
+    moves = ~has & (F.coalesce(F.size("_held"), F.lit(0)) == 1)
+    none = F.array().cast("array<string>")
+    removed = F.when(has, F.array_remove("_held", F.col("ticker"))).otherwise(none)
+    return both.select(
+        "user_name",
+        F.when(moves, F.get("_held", F.lit(0))).otherwise(F.col("ticker")).alias("ticker"),
+        F.when(moves | (F.size(removed) > 0), "repaired").when(has, "unchanged").otherwise("unresolved").alias("outcome"),
+        removed.alias("removed_tickers"),
+    )
+
+
+def apply_reconciliation(accounts: DataFrame, directory: DataFrame, repairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accounts and directory after ``repairs``, the result of ``reconcile_directory``."""
+    removed = repairs.select("user_name", F.explode("removed_tickers").alias("ticker"))
+    repaired = repairs.where(F.col("outcome") == "repaired").select("user_name", "ticker")
+    kept = directory.select("user_name", "ticker").join(repaired, "user_name", "left_anti")
+    return accounts.join(removed, KEY, "left_anti").select(*accounts.columns), kept.unionByName(repaired)
+
+
 def duplicate_users(accounts: DataFrame) -> DataFrame:
     """Users holding more than one account row, with their tickers sorted.
 

@@ -19,6 +19,7 @@ from tickfold.operators import judging
 from tickfold.operators import profiling as prof
 from tickfold.operators import reports as rep
 from tickfold.operators import ticks as tick_ops
+from tickfold.plans import writers
 from tickfold.session import work_path
 from tickfold.sources import archives as arch
 from tickfold.sources import messages as msg
@@ -234,6 +235,20 @@ def strategy_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return judging.strategy_scorecard(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
 
 
+def fill_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return judging.fill_capacity(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
+def entry_day_risk(spark: SparkSession, root: str) -> DataFrame:
+    return judging.entry_day_risk(_accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
+def strategy_backtest_passes(spark: SparkSession, root: str) -> DataFrame:
+    """Account states after every five trading days, saved under a new work folder."""
+    work = work_path(spark, "backtest-passes")
+    return writers.run_backtest_passes(spark, work, _accounts(spark, root), _valid(spark, root), INTERVAL, PRICE_SCALE)
+
+
 def walk_forward_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return judging.walk_forward_thresholds(_valid(spark, root), INTERVAL, PRICE_SCALE)
 
@@ -311,6 +326,12 @@ def stale_accounts(spark: SparkSession, root: str) -> DataFrame:
     return acc_ops.stale_accounts(_accounts(spark, root), tables.directory(spark, root))
 
 
+def reconcile_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The repairs; the repaired accounts and directory are stored under a new work folder."""
+    work = work_path(spark, "reconciled")
+    return writers.write_reconciliation(_accounts(spark, root), tables.directory(spark, root), work)
+
+
 def duplicate_users(spark: SparkSession, root: str) -> DataFrame:
     return acc_ops.duplicate_users(_accounts(spark, root))
 

@@ -25,6 +25,7 @@ SQL_FILES = {
     "duplicate_users": "operators/duplicate_users.sql",
     "stale_accounts": "operators/stale_accounts.sql",
     "directory_gaps": "operators/directory_gaps.sql",
+    "reconcile_directory": "operators/reconcile_directory.sql",
     "validate_accounts": "operators/validate_accounts.sql",
     "history_latest": "operators/history_latest.sql",
     "ticker_trade_counts": "operators/ticker_trade_counts.sql",
