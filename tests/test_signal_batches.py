@@ -25,3 +25,12 @@ def test_orders_of_all_accounts_are_one_row_per_window(swings):
     assert orders.num_rows == 400
     assert set(orders["traders"].to_pylist()) == {2}
     assert sum(orders["bought"].to_pylist()) == sum(orders["sold"].to_pylist()) == 2 * 200 * 100
+
+
+def test_positions_leave_in_batches(swings):
+    tables = list(signals.positions(*swings))
+    assert max(t.num_rows for t in tables) <= 52
+    found = pa.concat_tables(tables).to_pylist()
+    assert len(found) == 400
+    assert sorted(p["position"] for p in found if p["user_name"] == "u") == list(range(1, 201))
+    assert {(p["buys"], p["shares"], p["profit_u"]) for p in found} == {(1, 100, 500_000)}
