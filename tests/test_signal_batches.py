@@ -34,3 +34,12 @@ def test_positions_leave_in_batches(swings):
     assert len(found) == 400
     assert sorted(p["position"] for p in found if p["user_name"] == "u") == list(range(1, 201))
     assert {(p["buys"], p["shares"], p["profit_u"]) for p in found} == {(1, 100, 500_000)}
+
+
+def test_starts_on_all_days_are_one_row_per_account(swings):
+    (found,) = signals.starting_days(*swings)
+    assert found.num_rows == 2
+    first = found.to_pylist()[0]
+    assert (first["starts"], first["losing_starts"]) == (400, 0)
+    # The last rise comes with the last window, so starting there gains nothing.
+    assert (first["worst_u"], first["worst_day"]) == (0, 399)
