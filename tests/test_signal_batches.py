@@ -43,3 +43,12 @@ def test_starts_on_all_days_are_one_row_per_account(swings):
     assert (first["starts"], first["losing_starts"]) == (400, 0)
     # The last rise comes with the last window, so starting there gains nothing.
     assert (first["worst_u"], first["worst_day"]) == (0, 399)
+
+
+def test_unchanged_steps_are_one_row(swings):
+    windows, accounts = swings
+    calm = accounts.set_column(accounts.schema.get_field_index("buy_u"), "buy_u", pa.array([20_000, 100]))
+    calm = calm.set_column(calm.schema.get_field_index("sell_u"), "sell_u", pa.array([20_000, 100]))
+    found = pa.concat_tables(signals.run_rows(windows, calm)).to_pylist()
+    # The second account meets a signal at every window, which leaves no step without one.
+    assert [(r["user_name"], r["first"], r["steps"]) for r in found] == [("u", 0, 400)]
