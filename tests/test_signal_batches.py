@@ -52,3 +52,10 @@ def test_unchanged_steps_are_one_row(swings):
     found = pa.concat_tables(signals.run_rows(windows, calm)).to_pylist()
     # The second account meets a signal at every window, which leaves no step without one.
     assert [(r["user_name"], r["first"], r["steps"]) for r in found] == [("u", 0, 400)]
+
+
+def test_steps_leave_in_batches(swings):
+    tables = list(signals.step_rows(*swings, keep=(0, 1, 2, 3)))
+    steps = [len(run) for t in tables for run in t["steps"].to_pylist()]
+    assert len(tables) > 10
+    assert sum(steps) == 800
