@@ -6,6 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests.helpers import account, packed
+from tests.helpers import accounts as made_up_accounts
+from tests.helpers import valid_ticks as made_up_ticks
 from tickfold.operators import backtest as bt
 from tickfold.operators import generate as gen
 from tickfold.operators.ticks import valid_ticks
@@ -38,6 +41,14 @@ def test_leaderboard_from_final_states(spark, sf001):
         assert r["rank"] == 1 + sum(1 for g in board.values() if g["profit_gain"] > gain)
 
 
+def test_leaderboard_ranks_gains_beyond_18_digits(spark):
+    """Made-up accounts so rich that the gains of one ticker add up to more than money can hold."""
+    people = [account("RICH", f"user{n}", 0.1, 0.1, 20, 6 * 10**13) for n in range(3)] + [account("POOR", "user", 0.1, 0.1, 20, 1000)]
+    ticks = [(packed(10, minute, 0), ticker, 100, price) for ticker in ("RICH", "POOR") for minute, price in ((0, 10), (1, 20))]
+    board = bt.ticker_leaderboard(made_up_accounts(spark, people), made_up_ticks(spark, ticks)).collect()
+    assert {(r["ticker"], r["profit_gain"], r["rank"]) for r in board} == {("RICH", None, 1), ("POOR", Decimal(1000), 2)}
+
+
 def test_threshold_sweep_equals_single_account_backtests(spark, sf001):
     _, ticks = _inputs(spark, sf001)
     sweep = bt.threshold_sweep(ticks)
