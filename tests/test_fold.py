@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from tests.helpers import account, packed
+from tests.helpers import accounts as made_up_accounts
+from tests.helpers import valid_ticks as made_up_ticks
 from tickfold.operators import backtest as bt
-from tickfold.operators.fold import FoldLimits
+from tickfold.operators.fold import FoldLimits, fold
 from tickfold.operators.ticks import valid_ticks
 from tickfold.sources import tables
 
@@ -62,3 +65,12 @@ def test_daily_state_last_day_is_final(spark, sf001):
     assert got == _rows(bt.strategy_backtest(accounts, ticks))
     days = ticks.select("trade_date").distinct().count()
     assert daily.count() == accounts.count() * days
+
+
+def test_shards_of_a_ticker_fold_in_tasks_of_their_own(spark):
+    people = made_up_accounts(spark, [account("AAA", f"user{n}", 0.1, 0.1, 20, 1000) for n in range(64)])
+    windows = bt.history_windows(made_up_ticks(spark, [(packed(10, 0, 0), "AAA", 100, 19)]))
+    found = fold(bt.account_units(people), windows, limits=FoldLimits(accounts_per_shard=8))
+    shard = F.pmod(F.xxhash64("user_name"), F.lit(8))
+    tasks = found.select(F.spark_partition_id().alias("task"), shard.alias("shard")).distinct().collect()
+    assert len(tasks) == len({r["task"] for r in tasks}) == len({r["shard"] for r in tasks}) > 4

@@ -59,3 +59,18 @@ def test_steps_leave_in_batches(swings):
     steps = [len(run) for t in tables for run in t["steps"].to_pylist()]
     assert len(tables) > 10
     assert sum(steps) == 800
+
+
+@pytest.mark.parametrize("results", [signals.final_states, signals.counted_states, signals.scores])
+def test_accounts_of_all_tickers_walk_together(swings, monkeypatch, results):
+    monkeypatch.setattr(signals, "_WALK_ACCOUNTS", 1)
+    steps = []
+    walk = signals.Strategies.walk
+    monkeypatch.setattr(signals.Strategies, "walk", lambda *args: (steps.append(s) or s for s in walk(*args)))
+    tickers = [pa.array([name] * 400) for name in "ABC"]
+    windows = pa.concat_tables([swings[0].set_column(0, "ticker", t) for t in tickers])
+    accounts = pa.concat_tables([swings[1].set_column(0, "ticker", t[:2]) for t in tickers])
+    found = pa.concat_tables(results(windows, accounts))
+    assert found.num_rows == 6
+    # As many steps as one ticker has windows, not as many as all have.
+    assert len(steps) == 400
