@@ -74,3 +74,13 @@ def test_accounts_of_all_tickers_walk_together(swings, monkeypatch, results):
     assert found.num_rows == 6
     # As many steps as one ticker has windows, not as many as all have.
     assert len(steps) == 400
+
+
+def test_stored_signals_take_a_bit_per_window_and_give_the_same_steps(swings):
+    windows, accounts = swings
+    met = pa.concat_tables(signals.signal_bits(windows, accounts))
+    assert [len(bits) for bits in met["signals"].to_pylist()] == [50, 50]
+    known = met.append_column("_shard", accounts["_shard"])
+    for results in (signals.trade_rows, signals.run_rows, signals.final_states):
+        searched, followed = (pa.concat_tables(results(windows, some)).to_pylist() for some in (accounts, known))
+        assert sorted(map(str, searched)) == sorted(map(str, followed)) and (searched or results is signals.run_rows)
