@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tickfold.operators import signals
+from tickfold.operators import fold, signals
 
 
 @pytest.fixture
@@ -84,3 +84,10 @@ def test_stored_signals_take_a_bit_per_window_and_give_the_same_steps(swings):
     for results in (signals.trade_rows, signals.run_rows, signals.final_states):
         searched, followed = (pa.concat_tables(results(windows, some)).to_pylist() for some in (accounts, known))
         assert sorted(map(str, searched)) == sorted(map(str, followed)) and (searched or results is signals.run_rows)
+
+
+def test_a_busy_ticker_is_stepped_by_several_tasks(spark):
+    accounts = spark.range(1000).selectExpr("'A' as ticker", "string(id) as user_name")
+    windows = spark.createDataFrame([("A", 1)], "ticker string, window_us bigint")
+    _, copies, _ = fold._shard(accounts, windows, fold.FoldLimits().accounts_per_log_shard)
+    assert copies.count() == 4
