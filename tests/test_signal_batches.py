@@ -91,3 +91,8 @@ def test_a_busy_ticker_is_stepped_by_several_tasks(spark):
     windows = spark.createDataFrame([("A", 1)], "ticker string, window_us bigint")
     _, copies, _ = fold._shard(accounts, windows, fold.FoldLimits().accounts_per_log_shard)
     assert copies.count() == 4
+
+
+def test_steps_carry_the_thresholds_of_their_account(swings):
+    steps = pa.concat_tables(signals.step_rows(*swings, keep=(0,)))
+    assert {str(v) for name in ("buy", "sell") for v in steps[name].to_pylist()} == {"0.0100"}
