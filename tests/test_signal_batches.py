@@ -96,3 +96,10 @@ def test_a_busy_ticker_is_stepped_by_several_tasks(spark):
 def test_steps_carry_the_thresholds_of_their_account(swings):
     steps = pa.concat_tables(signals.step_rows(*swings, keep=(0,)))
     assert {str(v) for name in ("buy", "sell") for v in steps[name].to_pylist()} == {"0.0100"}
+
+
+def test_trades_follow_stored_signals_without_a_search(swings, monkeypatch):
+    windows, accounts = swings
+    known = pa.concat_tables(signals.signal_bits(windows, accounts)).append_column("_shard", accounts["_shard"])
+    monkeypatch.setattr(signals, "_search", None)
+    assert sum(t.num_rows for t in signals.trade_rows(windows, known)) == 800
