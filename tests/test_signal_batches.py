@@ -103,3 +103,14 @@ def test_trades_follow_stored_signals_without_a_search(swings, monkeypatch):
     known = pa.concat_tables(signals.signal_bits(windows, accounts)).append_column("_shard", accounts["_shard"])
     monkeypatch.setattr(signals, "_search", None)
     assert sum(t.num_rows for t in signals.trade_rows(windows, known)) == 800
+
+
+def test_an_account_that_a_sign_up_ends_has_bits_for_its_own_windows(swings):
+    windows, accounts = swings
+    for name, values in (("from_us", [0, 99]), ("until_us", [99, 400])):
+        accounts = accounts.set_column(accounts.schema.get_field_index(name), name, pa.array(values))
+    met = pa.concat_tables(signals.signal_bits(windows, accounts))
+    assert {r["user_name"]: len(r["signals"]) for r in met.to_pylist()} == {"u": 13, "v": 38}
+    known = met.append_column("_shard", accounts["_shard"])
+    searched, followed = (pa.concat_tables(signals.trade_rows(windows, some)).to_pylist() for some in (accounts, known))
+    assert sorted(map(str, searched)) == sorted(map(str, followed))
