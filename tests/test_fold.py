@@ -74,3 +74,12 @@ def test_shards_of_a_ticker_fold_in_tasks_of_their_own(spark):
     shard = F.pmod(F.xxhash64("user_name"), F.lit(8))
     tasks = found.select(F.spark_partition_id().alias("task"), shard.alias("shard")).distinct().collect()
     assert len(tasks) == len({r["task"] for r in tasks}) == len({r["shard"] for r in tasks}) > 4
+
+
+def test_many_accounts_are_spread_over_more_calls(spark):
+    people = made_up_accounts(spark, [account(f"T{n}", "user", 0.1, 0.1, 20, 1000) for n in range(200)])
+    windows = bt.history_windows(made_up_ticks(spark, [(packed(10, 0, 0), f"T{n}", 100, 19) for n in range(200)]))
+    found = fold(bt.account_units(people), windows, "positions", FoldLimits(accounts_per_call=4))
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200
+    assert len(per_task) > 30

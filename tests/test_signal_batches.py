@@ -1,5 +1,7 @@
 """Results of the signal search leave in batches, however many signals there are."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -114,3 +116,14 @@ def test_an_account_that_a_sign_up_ends_has_bits_for_its_own_windows(swings):
     known = met.append_column("_shard", accounts["_shard"])
     searched, followed = (pa.concat_tables(signals.trade_rows(windows, some)).to_pylist() for some in (accounts, known))
     assert sorted(map(str, searched)) == sorted(map(str, followed))
+
+
+def test_small_pieces_take_the_room_of_their_rows():
+    rows = signals._Rows()
+    tracemalloc.start()
+    for at in range(20_000):
+        rows.add(np.arange(at % 2), np.ones(at % 2, bool))
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used < 1_000_000
+    assert [len(column) for column in rows.take()] == [10_000, 10_000]
